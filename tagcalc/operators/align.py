@@ -76,20 +76,33 @@ class CalcDays:
 
 
 def calc_days(
-    defs: DataFrame, daily: DataFrame, drop_silent: bool = True
+    defs: DataFrame,
+    daily: DataFrame,
+    drop_silent: bool = True,
+    reporting: DataFrame | None = None,
+    pairs: DataFrame | None = None,
 ) -> CalcDays:
     """Operand values per calculation and day for definitions (tag, calc_type,
     params).  With `drop_silent`, operands that never report are dropped;
     otherwise they stay, NULL on every day.
 
     Which operands report is read off the join of daily values and operands
-    itself, so the readings are scanned and shuffled once.
+    itself, so the readings are scanned and shuffled once.  An incremental
+    caller passes `pairs` (calc_tag, day) to compute only those days, and
+    then `reporting` (tag) for the tags that report anywhere in history.
     """
     operands = calc_operands(defs, ["calc_type"])
     joined = daily.join(operands.select("calc_tag", "tag"), "tag")
+    if pairs is not None:
+        if drop_silent and reporting is None:
+            raise ValueError("restricting to pairs needs the reporting tags of all history")
+        joined = joined.join(pairs, ["calc_tag", "day"], "left_semi")
     if drop_silent:
-        present = joined.select("calc_tag", "tag").distinct()
-        operands = operands.join(present, ["calc_tag", "tag"], "left_semi")
+        if reporting is not None:
+            operands = operands.join(reporting.select("tag").distinct(), "tag", "left_semi")
+        else:
+            present = joined.select("calc_tag", "tag").distinct()
+            operands = operands.join(present, ["calc_tag", "tag"], "left_semi")
     info = operands.groupBy("calc_tag", "calc_type").agg(
         F.array_sort(F.collect_list(F.struct("pos", "tag"))).alias("kept"),
         F.count(F.lit(1)).cast("int").alias("n_kept"),

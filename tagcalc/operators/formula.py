@@ -284,7 +284,13 @@ def _evaluate(df: DataFrame, shapes: list[str]) -> Column:
 # ------------------------------------------------------------- evaluating
 
 
-def _formula_frame(tags: DataFrame, daily: DataFrame, calc_tags: list[str] | None = None) -> DataFrame:
+def _formula_frame(
+    tags: DataFrame,
+    daily: DataFrame,
+    calc_tags: list[str] | None = None,
+    reporting: DataFrame | None = None,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
     """Per (calc_tag, day) of the formula definitions: expression, raw value
     (before non-finite and -0 clean-up), and the inputs needed to explain a
     NULL result."""
@@ -292,7 +298,10 @@ def _formula_frame(tags: DataFrame, daily: DataFrame, calc_tags: list[str] | Non
     if calc_tags is not None:
         defs = defs.where(F.col("tag").isin(list(calc_tags)))
     cd: CalcDays = calc_days(
-        defs.select("tag", F.lit("Custom").alias("calc_type"), "params"), daily
+        defs.select("tag", F.lit("Custom").alias("calc_type"), "params"),
+        daily,
+        reporting=reporting,
+        pairs=pairs,
     )
     validated = _with_validation(defs).select(
         "calc_tag", "valid", "names", F.col("formula_compact")
@@ -356,8 +365,15 @@ def formula_calcs(
     return f.select("calc_tag", "day", "expression", clean_result(F.col("raw")).alias("value"))
 
 
-def formula_calcs_from_daily(tags: DataFrame, daily: DataFrame) -> DataFrame:
-    f = _formula_frame(tags, daily)
+def formula_calcs_from_daily(
+    tags: DataFrame,
+    daily: DataFrame,
+    reporting: DataFrame | None = None,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
+    """As `formula_calcs`, from daily values (tag, day, value); optionally
+    only for (calc_tag, day) `pairs`, given the tags `reporting` anywhere."""
+    f = _formula_frame(tags, daily, reporting=reporting, pairs=pairs)
     return f.select("calc_tag", "day", "expression", clean_result(F.col("raw")).alias("value"))
 
 

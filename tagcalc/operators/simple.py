@@ -86,9 +86,17 @@ def simple_calcs(tags: DataFrame, readings: DataFrame, types: list[str] | None =
     return compute_simple(calc_days(defs, daily_values(readings)))
 
 
-def simple_calcs_from_daily(tags: DataFrame, daily: DataFrame) -> DataFrame:
-    """As `simple_calcs`, from precomputed daily values (tag, day, value)."""
-    return compute_simple(calc_days(_typed_definitions(tags, None), daily))
+def simple_calcs_from_daily(
+    tags: DataFrame,
+    daily: DataFrame,
+    reporting: DataFrame | None = None,
+    pairs: DataFrame | None = None,
+) -> DataFrame:
+    """As `simple_calcs`, from precomputed daily values (tag, day, value);
+    optionally only for (calc_tag, day) `pairs`, given the tags `reporting`
+    anywhere in history."""
+    cd = calc_days(_typed_definitions(tags, None), daily, reporting=reporting, pairs=pairs)
+    return compute_simple(cd)
 
 
 def simple_calcs_in_range(
