@@ -361,3 +361,24 @@ def recompute_late_days(spark: SparkSession, d: str, cutoff: str) -> DataFrame:
 
 def recompute_edited_calculations(spark: SparkSession, d: str, since: str) -> DataFrame:
     return runs.edited_results(_tags(spark, d), _t(spark, d, "catalog_edits"), _readings(spark, d), since)
+
+
+# ------------------------------------------------------------- reports
+
+
+def nightly_run_report(spark: SparkSession, d: str) -> DataFrame:
+    """Rows a nightly run writes and definitions it skips, by reason."""
+    from tagcalc.plans.jobs import run_report
+
+    tags = _tags(spark, d)
+    return run_report(tags, runs.nightly_rows(tags, _readings(spark, d)))
+
+
+def ingest_file_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted, skipped and quarantined lines per landed file."""
+    return landing.file_counts(landing.classify_lines(_t(spark, d, "reading_lines")))
+
+
+def purge_removed_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Stored result rows a purge removes, per deleted calculation."""
+    return edits.purge_report(_t(spark, d, "calc_history"), _t(spark, d, "catalog_edits"))
