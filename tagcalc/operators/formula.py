@@ -284,6 +284,21 @@ def _evaluate(df: DataFrame, shapes: list[str]) -> Column:
 # ------------------------------------------------------------- evaluating
 
 
+def _rendered(text_tokens: Column, kept_names: Column, vals: Column) -> Column:
+    """The formula's legacy tokens joined back together, each kept operand
+    replaced by its rendered value of the day (empty text where it is NULL).
+    The tokens are split once per calculation, not once per day."""
+    return F.array_join(
+        F.transform(
+            text_tokens,
+            lambda t: F.when(
+                F.array_contains(kept_names, t), render_number(F.try_element_at(vals, t))
+            ).otherwise(t),
+        ),
+        "",
+    )
+
+
 def _formula_frame(
     tags: DataFrame,
     daily: DataFrame,
@@ -304,7 +319,7 @@ def _formula_frame(
         pairs=pairs,
     )
     validated = _with_validation(defs).select(
-        "calc_tag", "valid", "names", F.col("formula_compact")
+        "calc_tag", "valid", "names", legacy_tokens(F.col("formula_compact")).alias("text_tokens")
     )
     compiled = compile_formulas(defs)
     per_calc = (
@@ -313,18 +328,9 @@ def _formula_frame(
         .join(compiled, "calc_tag", "left")
     )
     rows = cd.days.join(per_calc, "calc_tag")
-    vals = F.col("vals")
-    expression = F.array_join(
-        F.transform(
-            legacy_tokens(F.col("formula_compact")),
-            lambda t: F.when(
-                F.array_contains(F.col("kept_names"), t), render_number(F.try_element_at(vals, t))
-            ).otherwise(t),
-        ),
-        "",
-    )
+    expression = _rendered(F.col("text_tokens"), F.col("kept_names"), F.col("vals"))
     bound = F.transform(
-        F.col("leaves"), lambda lf: F.coalesce(lf["num"], F.try_element_at(vals, lf["name"]))
+        F.col("leaves"), lambda lf: F.coalesce(lf["num"], F.try_element_at(F.col("vals"), lf["name"]))
     )
     rows = rows.select(
         "calc_tag",
@@ -385,18 +391,10 @@ def render_formulas(tags: DataFrame, readings: DataFrame) -> DataFrame:
     defs = formula_definitions(tags)
     cd = calc_days(defs.select("tag", F.lit("Custom").alias("calc_type"), "params"), daily_values(readings))
     per_calc = cd.info.select("calc_tag", F.col("kept.tag").alias("kept_names")).join(
-        defs.select(F.col("tag").alias("calc_tag"), "formula_compact"), "calc_tag"
-    )
-    vals = F.col("vals")
-    expression = F.array_join(
-        F.transform(
-            legacy_tokens(F.col("formula_compact")),
-            lambda t: F.when(
-                F.array_contains(F.col("kept_names"), t), render_number(F.try_element_at(vals, t))
-            ).otherwise(t),
-        ),
-        "",
+        defs.select(F.col("tag").alias("calc_tag"), legacy_tokens(F.col("formula_compact")).alias("text_tokens")),
+        "calc_tag",
     )
+    expression = _rendered(F.col("text_tokens"), F.col("kept_names"), F.col("vals"))
     return cd.days.join(per_calc, "calc_tag").select(
         "calc_tag", "day", F.nullif(expression, F.lit("")).alias("expression")
     )
