@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagcalc.functions.exprs import day_of, midnight
 from tagcalc.operators import edits, formula, simple
 from tagcalc.operators.align import calc_days
-from tagcalc.operators.catalog import simple_definitions
+from tagcalc.operators.catalog import calc_operands, simple_definitions
 from tagcalc.operators.daily import daily_values
 from tagcalc.session import cut_lineage
 
@@ -53,19 +53,29 @@ def late_day_results(tags: DataFrame, readings: DataFrame, cutoff: str) -> DataF
     """Simple results for the (calc_tag, day) pairs touched by readings that
     arrived at or after `cutoff`, computed over all readings.
 
+    Only the touched pairs are computed: which operands are kept is read
+    from the tags that report anywhere in history (a distinct on `tag`,
+    partially aggregated map-side), and the readings are cut to the touched
+    dates before the daily peak is taken, so a cutoff close to the present
+    shuffles a few days of readings rather than all of history.
+
     Columns: calc_tag, day, value.
     """
-    daily = daily_values(readings)
     defs = simple_definitions(tags).where(F.col("calc_type").isin(simple.SIMPLE_TYPES))
-    cd = calc_days(defs, daily)
+    reporting = readings.select("tag").distinct()
+    kept = calc_operands(defs).select("calc_tag", "tag").join(reporting, "tag", "left_semi")
     recent = (
         readings.where(F.col("received_at") >= F.to_timestamp_ntz(F.lit(cutoff)))
         .select("tag", day_of(F.col("ts")).alias("day"))
         .distinct()
     )
-    kept = cd.info.select("calc_tag", F.explode("kept.tag").alias("tag"))
     touched = recent.join(kept, "tag").select("calc_tag", "day").distinct()
-    return simple.compute_simple(cd).join(touched, ["calc_tag", "day"], "left_semi")
+    # One row per calendar date, so the set stays small however much
+    # history there is; adaptive execution broadcasts it when it is.
+    touched_days = touched.select("day").distinct()
+    on_touched_days = readings.join(touched_days, day_of(readings["ts"]) == touched_days["day"], "left_semi")
+    cd = calc_days(defs, daily_values(on_touched_days), reporting=reporting, pairs=touched)
+    return simple.compute_simple(cd)
 
 
 def edited_results(tags: DataFrame, edit_log: DataFrame, readings: DataFrame, since: str) -> DataFrame:
