@@ -86,30 +86,60 @@ def edited_results(tags: DataFrame, edit_log: DataFrame, readings: DataFrame, si
     return simple_results(merged.join(edited, "tag", "left_semi"), readings)
 
 
+def _changed_calcs(prev: DataFrame, cur: DataFrame) -> DataFrame:
+    """calc_tag of every calculation whose rows differ between two passes
+    (a day added, dropped or with another value).  Keys are unique on both
+    sides, so one full outer join on (calc_tag, day) finds them."""
+    a, b = prev.alias("a"), cur.alias("b")
+    joined = a.join(
+        b, (F.col("a.calc_tag") == F.col("b.calc_tag")) & (F.col("a.day") == F.col("b.day")), "full_outer"
+    )
+    differs = F.col("a.calc_tag").isNull() | F.col("b.calc_tag").isNull() | ~F.col("a.value").eqNullSafe(F.col("b.value"))
+    return joined.where(differs).select(F.coalesce("a.calc_tag", "b.calc_tag").alias("calc_tag")).distinct()
+
+
 def chained_calculations(tags: DataFrame, readings: DataFrame) -> DataFrame:
     """Simple calculations over readings plus earlier results, pass by pass.
 
     Pass 1 runs over the readings; pass k+1 over the readings plus pass k's
     results as extra readings (midnight of their day).  The loop stops when
     a pass reproduces the previous one, or after (simple definitions + 1)
-    passes.  Daily values of the readings are computed once; each pass adds
+    passes.
+
+    Passes are evaluated semi-naively: pass k+1 can differ from pass k only
+    for calculations with an operand whose results changed in pass k, so
+    only those are recomputed (on all their days, since a first-time
+    operand changes which operands are kept); the other rows are carried
+    over.  Daily values of the readings are computed once; each pass adds
     the previous results to them with one more grouping.
 
     Columns: calc_tag, day, value, passes.
     """
     base = cut_lineage(daily_values(readings))
     limit = simple_definitions(tags).count() + 1
+    operands = calc_operands(simple_definitions(tags)).select("calc_tag", "tag")
     prev = cut_lineage(simple.simple_calcs_from_daily(tags, base))
+    # Against an empty pass 0, every calculation with a row has changed.
+    changed = prev.select("calc_tag").distinct()
     passes = 1
     while passes < limit:
-        extra = prev.select(F.col("calc_tag").alias("tag"), "day", "value")
-        daily = base.unionByName(extra).groupBy("tag", "day").agg(F.max("value").alias("value"))
-        cur = cut_lineage(simple.simple_calcs_from_daily(tags, daily))
+        affected = cut_lineage(
+            operands.join(changed.select(F.col("calc_tag").alias("tag")), "tag", "left_semi")
+            .select("calc_tag")
+            .distinct()
+        )
         passes += 1
-        if cur.exceptAll(prev).isEmpty() and prev.exceptAll(cur).isEmpty():
-            prev = cur
+        if affected.isEmpty():
             break
+        extra = prev.select(F.col("calc_tag").alias("tag"), "day", "value")
+        daily = base.unionByName(extra).groupBy("tag", "day").agg(F.max("value").alias("value"))
+        affected_tags = tags.join(affected.select(F.col("calc_tag").alias("tag")), "tag", "left_semi")
+        fresh = simple.simple_calcs_from_daily(affected_tags, daily)
+        cur = cut_lineage(prev.join(affected, "calc_tag", "left_anti").unionByName(fresh))
+        changed = cut_lineage(_changed_calcs(prev.join(affected, "calc_tag", "left_semi"), fresh))
         prev = cur
+        if changed.isEmpty():
+            break
     return prev.withColumn("passes", F.lit(passes))
 
 
