@@ -109,18 +109,27 @@ def chained_calculations(tags: DataFrame, readings: DataFrame) -> DataFrame:
     Passes are evaluated semi-naively: pass k+1 can differ from pass k only
     for calculations with an operand whose results changed in pass k, so
     only those are recomputed (on all their days, since a first-time
-    operand changes which operands are kept); the other rows are carried
-    over.  Daily values of the readings are computed once; each pass adds
-    the previous results to them with one more grouping.
+    operand changes which operands are kept).  A pass reads just the daily
+    values and current results of those calculations' operands, and the
+    result is kept as pass 1 plus a table of the rows recomputed since, so
+    the work of later passes follows the size of the change, not of the
+    history.
 
     Columns: calc_tag, day, value, passes.
     """
     base = cut_lineage(daily_values(readings))
     limit = simple_definitions(tags).count() + 1
     operands = calc_operands(simple_definitions(tags)).select("calc_tag", "tag")
-    prev = cut_lineage(simple.simple_calcs_from_daily(tags, base))
+    first = cut_lineage(simple.simple_calcs_from_daily(tags, base))
+    # Rows of the calculations recomputed after pass 1, and their names.
+    redone = first.limit(0)
+    redone_calcs = first.select("calc_tag").limit(0)
+
+    def current() -> DataFrame:
+        return first.join(redone_calcs, "calc_tag", "left_anti").unionByName(redone)
+
     # Against an empty pass 0, every calculation with a row has changed.
-    changed = prev.select("calc_tag").distinct()
+    changed = first.select("calc_tag").distinct()
     passes = 1
     while passes < limit:
         affected = cut_lineage(
@@ -131,16 +140,25 @@ def chained_calculations(tags: DataFrame, readings: DataFrame) -> DataFrame:
         passes += 1
         if affected.isEmpty():
             break
-        extra = prev.select(F.col("calc_tag").alias("tag"), "day", "value")
-        daily = base.unionByName(extra).groupBy("tag", "day").agg(F.max("value").alias("value"))
+        needed = operands.join(affected, "calc_tag", "left_semi").select("tag").distinct()
+        results = current()
+        extra = results.join(needed.select(F.col("tag").alias("calc_tag")), "calc_tag", "left_semi").select(
+            F.col("calc_tag").alias("tag"), "day", "value"
+        )
+        daily = (
+            base.join(needed, "tag", "left_semi")
+            .unionByName(extra)
+            .groupBy("tag", "day")
+            .agg(F.max("value").alias("value"))
+        )
         affected_tags = tags.join(affected.select(F.col("calc_tag").alias("tag")), "tag", "left_semi")
-        fresh = simple.simple_calcs_from_daily(affected_tags, daily)
-        cur = cut_lineage(prev.join(affected, "calc_tag", "left_anti").unionByName(fresh))
-        changed = cut_lineage(_changed_calcs(prev.join(affected, "calc_tag", "left_semi"), fresh))
-        prev = cur
+        fresh = cut_lineage(simple.simple_calcs_from_daily(affected_tags, daily))
+        changed = cut_lineage(_changed_calcs(results.join(affected, "calc_tag", "left_semi"), fresh))
+        redone = cut_lineage(redone.join(affected, "calc_tag", "left_anti").unionByName(fresh))
+        redone_calcs = cut_lineage(redone_calcs.unionByName(affected).distinct())
         if changed.isEmpty():
             break
-    return prev.withColumn("passes", F.lit(passes))
+    return current().withColumn("passes", F.lit(passes))
 
 
 def as_results_layout(calc_rows: DataFrame) -> DataFrame:

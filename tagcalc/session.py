@@ -7,6 +7,8 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,15 +36,16 @@ def require_shared_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise an iterative intermediate result with a reliable
-    checkpoint in the shared folder, so that a lost executor does not
-    recompute every earlier iteration.  Without a configured folder the
+    """Materialise an iterative intermediate result as a Parquet table in
+    the shared folder and read it back, so that a lost executor does not
+    recompute every earlier iteration.  Parquet (rather than an RDD
+    checkpoint) keeps the columns prunable and gives adaptive execution the
+    table's size for its join choices.  Without a configured folder the
     lineage is kept, which is correct but slower to recover."""
     spark = df.sparkSession
-    if shared_dir(spark) is None:
+    root = shared_dir(spark)
+    if root is None:
         return df
-    try:
-        spark.sparkContext.getCheckpointDir() or spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    except Exception:
-        pass
-    return df.checkpoint(eager=True)
+    path = f"{root}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
