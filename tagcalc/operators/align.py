@@ -1,8 +1,7 @@
 """Alignment of each calculation's operands on its days.
 
-The reference gap-fills by expanding every reading to every day of its
-calculation and ranking; here the readings are first reduced to daily
-values, joined once to the (small) operand table, and grouped per
+Gap filling does not expand every reading to every day of its
+calculation: the readings are first reduced to daily values, joined once to the (small) operand table, and grouped per
 (calc_tag, day) into a map from operand tag to value.  The NULL-filled grid
 is then read off that map against the calculation's operand list, so no
 readings x days product is ever built and no join with the daily values

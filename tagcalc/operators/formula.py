@@ -14,10 +14,10 @@ compiled shapes, whose number is bounded by the catalog's variety, not by
 the readings.  Shapes are compiled in batches so that very large catalogs
 produce several moderate CASE expressions instead of one huge one.
 
-Two tokenizers are used, because the legacy text output splits numbers
+Two tokenizers are used, because the displayed token list splits numbers
 with an exponent sign ('5e-1' gives '5e', '-', '1'):
 
-- legacy tokens (formula_tokens, rendering): each of ( ) + - * / is a
+- display tokens (formula_tokens, rendering): each of ( ) + - * / is a
   token, every maximal run of other characters is one token;
 - evaluation tokens: as above, except that a number, exponent sign
   included, is one token.
@@ -38,9 +38,9 @@ OPERATORS = ["(", ")", "+", "-", "*", "/"]
 # A number: digits with optional point and fraction, or point and digits,
 # optionally followed by e/E, an optional sign and digits.
 NUMBER = r"(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
-LEGACY_TOKEN = r"[()+*/-]|[^()+*/-]+"
+DISPLAY_TOKEN = r"[()+*/-]|[^()+*/-]+"
 # A number counts only when it ends where its run of characters ends.
-EVAL_TOKEN = NUMBER + r"(?![^()+*/-])|" + LEGACY_TOKEN
+EVAL_TOKEN = NUMBER + r"(?![^()+*/-])|" + DISPLAY_TOKEN
 IS_NUMBER = "^" + NUMBER + "$"
 IS_OPERATOR = r"^[()+*/-]$"
 # Token classes: v operand, s sign or additive operator, m * or /, ( and ).
@@ -50,8 +50,8 @@ VALID_SEQUENCE = r"^(s?\()*s?v\)*([sm](s?\()*s?v\)*)*$"
 SHAPES_PER_BATCH = 100
 
 
-def legacy_tokens(compact: Column) -> Column:
-    return F.regexp_extract_all(compact, F.lit(LEGACY_TOKEN), 0)
+def display_tokens(compact: Column) -> Column:
+    return F.regexp_extract_all(compact, F.lit(DISPLAY_TOKEN), 0)
 
 
 def eval_tokens(compact: Column) -> Column:
@@ -83,14 +83,14 @@ def listed_operands(params: Column) -> Column:
 
 
 def formula_tokens(tags: DataFrame) -> DataFrame:
-    """Ordered legacy tokens of every formula definition.
+    """Ordered display tokens of every formula definition.
 
     Columns: calc_tag, pos, token.
     """
     defs = formula_definitions(tags)
     return defs.select(
         F.col("tag").alias("calc_tag"),
-        F.posexplode(legacy_tokens(F.col("formula_compact"))).alias("_i", "token"),
+        F.posexplode(display_tokens(F.col("formula_compact"))).alias("_i", "token"),
     ).select("calc_tag", (F.col("_i") + 1).cast("int").alias("pos"), "token")
 
 
@@ -99,7 +99,7 @@ def token_counts(tags: DataFrame) -> DataFrame:
 
     Columns: calc_tag, tokens, operators, others.
     """
-    toks = legacy_tokens(F.col("formula_compact"))
+    toks = display_tokens(F.col("formula_compact"))
     ops = F.size(F.filter(toks, _is_op))
     return formula_definitions(tags).select(
         F.col("tag").alias("calc_tag"),
@@ -110,12 +110,12 @@ def token_counts(tags: DataFrame) -> DataFrame:
 
 
 def formula_leading_half(tags: DataFrame) -> DataFrame:
-    """The legacy filter: tokens whose pos is at most floor(n / 2).
+    """The leading-half filter: tokens whose pos is at most floor(n / 2).
 
     Columns: calc_tag, pos, token.
     """
     defs = formula_definitions(tags).select(
-        F.col("tag").alias("calc_tag"), legacy_tokens(F.col("formula_compact")).alias("toks")
+        F.col("tag").alias("calc_tag"), display_tokens(F.col("formula_compact")).alias("toks")
     )
     half = F.floor(F.size("toks") / 2).cast("int")
     return defs.select(
@@ -285,7 +285,7 @@ def _evaluate(df: DataFrame, shapes: list[str]) -> Column:
 
 
 def _rendered(text_tokens: Column, kept_names: Column, vals: Column) -> Column:
-    """The formula's legacy tokens joined back together, each kept operand
+    """The formula's display tokens joined back together, each kept operand
     replaced by its rendered value of the day (empty text where it is NULL).
     The tokens are split once per calculation, not once per day."""
     return F.array_join(
@@ -319,7 +319,7 @@ def _formula_frame(
         pairs=pairs,
     )
     validated = _with_validation(defs).select(
-        "calc_tag", "valid", "names", legacy_tokens(F.col("formula_compact")).alias("text_tokens")
+        "calc_tag", "valid", "names", display_tokens(F.col("formula_compact")).alias("text_tokens")
     )
     compiled = compile_formulas(defs)
     per_calc = (
@@ -391,7 +391,7 @@ def render_formulas(tags: DataFrame, readings: DataFrame) -> DataFrame:
     defs = formula_definitions(tags)
     cd = calc_days(defs.select("tag", F.lit("Custom").alias("calc_type"), "params"), daily_values(readings))
     per_calc = cd.info.select("calc_tag", F.col("kept.tag").alias("kept_names")).join(
-        defs.select(F.col("tag").alias("calc_tag"), legacy_tokens(F.col("formula_compact")).alias("text_tokens")),
+        defs.select(F.col("tag").alias("calc_tag"), display_tokens(F.col("formula_compact")).alias("text_tokens")),
         "calc_tag",
     )
     expression = _rendered(F.col("text_tokens"), F.col("kept_names"), F.col("vals"))

@@ -1,4 +1,4 @@
--- Legacy tokens of each formula: operator characters and runs of others.
+-- Display tokens of each formula: operator characters and runs of others.
 WITH f AS (
   SELECT tag, replace(any_value(formula), ' ', '') AS c
   FROM (SELECT DISTINCT tag, tag_class, calc_type, params, formula FROM tag_catalog
