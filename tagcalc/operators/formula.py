@@ -25,13 +25,14 @@ with an exponent sign ('5e-1' gives '5e', '-', '1'):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcalc.functions.exprs import clean_result, render_number, split_items, trim_spaces
 from tagcalc.operators.align import CalcDays, calc_days
 from tagcalc.operators.catalog import formula_definitions
 from tagcalc.operators.daily import daily_values
+from tagcalc.session import cut_lineage
 
 # Operator characters of the formula language.
 OPERATORS = ["(", ")", "+", "-", "*", "/"]
@@ -215,61 +216,68 @@ def formula_shapes(tags: DataFrame) -> DataFrame:
 def compile_formulas(defs: DataFrame) -> DataFrame:
     """Slotted, guarded Spark SQL text per valid formula.
 
+    Computed per definition with array functions over its tokens, so the
+    catalog is not exploded or shuffled.
+
     Columns: calc_tag, compiled (e.g. `( v[0] + v[1] ) * nullif(v[2], 0D)`),
     leaves (array<struct<slot, name, num>> in slot order).
     """
     v = _with_validation(defs).where("valid")
-    toks = v.select("calc_tag", F.posexplode("tokens").alias("pos", "tok"))
-    w = Window.partitionBy("calc_tag").orderBy("pos")
-    is_leaf = ~_is_op(F.col("tok"))
-    delta = F.when(F.col("tok") == "(", 1).when(F.col("tok") == ")", -1).otherwise(0)
-    t = toks.select(
+    toks = F.col("tokens")
+
+    def is_leaf(t: Column) -> Column:
+        return ~_is_op(t)
+
+    def delta(t: Column) -> Column:
+        return F.when(t == "(", 1).when(t == ")", -1).otherwise(0)
+
+    def token_info(i: Column) -> Column:
+        tok = F.get(toks, i)
+        prev = F.get(toks, i - 1)
+        prev2 = F.get(toks, i - 2)
+        # A leaf or '(' starts a denominator when the token before it,
+        # skipping one unary sign, is '/'.
+        guard = (is_leaf(tok) | (tok == "(")) & ((prev == "/") | (prev.isin("+", "-") & (prev2 == "/")))
+        return F.struct(
+            tok.alias("tok"),
+            is_leaf(tok).alias("leaf"),
+            (F.size(F.filter(F.slice(toks, 1, i + 1), is_leaf)) - 1).cast("bigint").alias("slot"),
+            F.aggregate(F.slice(toks, 1, i), F.lit(0), lambda a, t: a + delta(t)).alias("depth"),
+            F.coalesce(guard, F.lit(False)).alias("guard"),
+        )
+
+    info = F.transform(F.sequence(F.lit(0), F.size(toks) - 1), token_info)
+    df = v.select("calc_tag", info.alias("info"))
+
+    def text(e: Column, i: Column) -> Column:
+        # A ')' closes the nearest '(' before it one level further out.
+        opener = F.try_element_at(
+            F.filter(F.slice(F.col("info"), 1, i), lambda p: (p["tok"] == "(") & (p["depth"] == e["depth"] - 1)),
+            F.lit(-1),
+        )
+        slot = F.concat(F.lit("v["), e["slot"].cast("string"), F.lit("]"))
+        return (
+            F.when(e["leaf"] & e["guard"], F.concat(F.lit("nullif("), slot, F.lit(", 0D)")))
+            .when(e["leaf"], slot)
+            .when((e["tok"] == "(") & e["guard"], F.lit("nullif(("))
+            .when((e["tok"] == ")") & F.coalesce(opener["guard"], F.lit(False)), F.lit("), 0D)"))
+            .otherwise(e["tok"])
+        )
+
+    def leaf(e: Column) -> Column:
+        return F.when(
+            e["leaf"],
+            F.struct(
+                e["slot"].alias("slot"),
+                F.when(~_is_number(e["tok"]), e["tok"]).alias("name"),
+                F.when(_is_number(e["tok"]), e["tok"].cast("double")).alias("num"),
+            ),
+        )
+
+    return df.select(
         "calc_tag",
-        "pos",
-        "tok",
-        is_leaf.alias("leaf"),
-        (F.sum(is_leaf.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1).alias("slot"),
-        F.lag("tok", 1).over(w).alias("prev"),
-        F.lag("tok", 2).over(w).alias("prev2"),
-        F.coalesce(F.sum(delta).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("depth"),
-    )
-    # A leaf or '(' starts a denominator when the token before it, skipping
-    # one unary sign, is '/'.
-    guard = (F.col("leaf") | (F.col("tok") == "(")) & (
-        (F.col("prev") == "/") | (F.col("prev").isin("+", "-") & (F.col("prev2") == "/"))
-    )
-    t = t.withColumn("guard", F.coalesce(guard, F.lit(False)))
-    # Parentheses pair up within the same nesting level: a ')' closes the
-    # nearest '(' before it at its level.
-    level = F.when(F.col("tok") == "(", F.col("depth")).when(F.col("tok") == ")", F.col("depth") - 1)
-    wp = Window.partitionBy("calc_tag", "_level").orderBy("pos")
-    parens = (
-        t.where(F.col("tok").isin("(", ")"))
-        .withColumn("_level", level)
-        .select("calc_tag", "pos", F.lag("guard").over(wp).alias("closes_guard"))
-    )
-    t = t.join(parens, ["calc_tag", "pos"], "left")
-    slot = F.concat(F.lit("v["), F.col("slot").cast("string"), F.lit("]"))
-    text = (
-        F.when(F.col("leaf") & F.col("guard"), F.concat(F.lit("nullif("), slot, F.lit(", 0D)")))
-        .when(F.col("leaf"), slot)
-        .when((F.col("tok") == "(") & F.col("guard"), F.lit("nullif(("))
-        .when((F.col("tok") == ")") & F.coalesce(F.col("closes_guard"), F.lit(False)), F.lit("), 0D)"))
-        .otherwise(F.col("tok"))
-    )
-    leaf = F.when(
-        F.col("leaf"),
-        F.struct(
-            F.col("slot").alias("slot"),
-            F.when(~_is_number(F.col("tok")), F.col("tok")).alias("name"),
-            F.when(_is_number(F.col("tok")), F.col("tok").cast("double")).alias("num"),
-        ),
-    )
-    return t.groupBy("calc_tag").agg(
-        F.concat_ws(
-            " ", F.transform(F.array_sort(F.collect_list(F.struct("pos", text.alias("text")))), lambda x: x["text"])
-        ).alias("compiled"),
-        F.array_sort(F.collect_list(leaf)).alias("leaves"),
+        F.array_join(F.transform("info", text), " ").alias("compiled"),
+        F.filter(F.transform("info", leaf), lambda x: x.isNotNull()).alias("leaves"),
     )
 
 
@@ -347,7 +355,7 @@ def _formula_frame(
     batches = [shapes[i : i + SHAPES_PER_BATCH] for i in range(0, len(shapes), SHAPES_PER_BATCH)] or [[]]
     if len(batches) == 1:
         return rows.withColumn("raw", _evaluate(rows, batches[0]))
-    rows = rows.checkpoint()
+    rows = cut_lineage(rows)
     parts = []
     for batch in batches:
         parts.append(rows.where(F.col("compiled").isin(batch)).withColumn("raw", _evaluate(rows, batch)))

@@ -120,3 +120,23 @@ def test_many_shapes_are_compiled_in_batches(spark, monkeypatch):
     got = {(r.calc_tag, r.day): r.value for r in formula.formula_calcs(tags, golden_readings(spark)).collect()}
     assert got[("F0", day(1))] == 14.0 and got[("F3", day(1))] == 2.5 and got[("F4", day(1))] == 28.0
     assert len(got) == 5 * 7
+
+
+def test_compiled_text_guards_each_denominator(spark):
+    from tagcalc.operators.catalog import formula_definitions
+    from tagcalc.operators.formula import compile_formulas
+
+    tags = catalog(
+        spark,
+        [
+            ("F1", "Custom", "A,B", "A/-B"),
+            ("F2", "Custom", "A,B,C", "A/((B+C))"),
+            ("F3", "Custom", "A,B,C", "(A/(B))/C*2"),
+        ],
+    )
+    got = {r.calc_tag: (r.compiled, [(l.slot, l.name, l.num) for l in r.leaves])
+           for r in compile_formulas(formula_definitions(tags)).collect()}
+    assert got["F1"][0] == "v[0] / - nullif(v[1], 0D)"
+    assert got["F2"][0] == "v[0] / nullif(( ( v[1] + v[2] ) ), 0D)"
+    assert got["F3"][0] == "( v[0] / nullif(( v[1] ), 0D) ) / nullif(v[2], 0D) * v[3]"
+    assert got["F3"][1] == [(0, "A", None), (1, "B", None), (2, "C", None), (3, None, 2.0)]
