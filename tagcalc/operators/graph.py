@@ -114,7 +114,13 @@ def dependency_levels(tags: DataFrame) -> DataFrame:
         if scored.isEmpty():
             break
         levels = cut_lineage(levels.unionByName(scored))
-    reach = downstream_calculations(tags, edges)
+    # A cycle runs only through calcs that got no level, so the walk that
+    # finds cycles covers just the edges among those, not the whole graph.
+    unleveled = calcs.join(levels, "calc_tag", "left_anti")
+    among = edges.join(unleveled, "calc_tag", "left_semi").join(
+        unleveled.select(F.col("calc_tag").alias("target")), "target", "left_semi"
+    )
+    reach = downstream_calculations(tags, among)
     cyclic = reach.where(F.col("tag") == F.col("calc_tag")).select("calc_tag").distinct()
     return (
         calcs.join(levels, "calc_tag", "left")

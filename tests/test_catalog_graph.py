@@ -1,4 +1,7 @@
 import datetime as dt
+import os
+
+import pytest
 
 from tagcalc.operators import catalog as cat
 from tagcalc.operators import edits, graph, history
@@ -123,3 +126,21 @@ def test_history_views(spark):
     assert status == {("T", 1): "match", ("T", 2): "changed", ("T", 3): "stale", ("U", 1): "stale", ("V", 1): "missing"}
     merged = {(r.tag, r.ts.day): (r.value, r.source) for r in history.upsert_results(hist, fresh).collect()}
     assert merged[("T", 2)] == (4.0, "new") and merged[("U", 1)] == (None, "kept") and len(merged) == 5
+
+
+def _on_cycle_by_full_closure(tags):
+    reach = graph.downstream_calculations(tags)
+    return {r.calc_tag for r in reach.where("tag = calc_tag").select("calc_tag").distinct().collect()}
+
+
+def test_self_loop_is_on_a_cycle(spark):
+    tags = catalog(spark, [("S", "Sum", "S,A"), ("T", "+", "S"), ("U", "+", "A")])
+    got = {r.calc_tag: (r.level, r.on_cycle) for r in graph.dependency_levels(tags).collect()}
+    assert got == {"S": (None, True), "T": (None, False), "U": (1, False)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cycles_match_full_closure(spark, data_root, folder):
+    tags = spark.read.parquet(os.path.join(data_root, folder, "tag_catalog.parquet"))
+    got = {r.calc_tag for r in graph.dependency_levels(tags).where("on_cycle").collect()}
+    assert got == _on_cycle_by_full_closure(tags)
