@@ -1,51 +1,62 @@
 """Session settings the jobs rely on.
 
 Intermediate tables and streaming checkpoints live under the shared folder
-the cluster names in `spark.checkpoint.dir`; nothing is written to a
-machine-local temporary folder.
+the cluster names in `spark.checkpoint.dir`; on a cluster nothing is written
+to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import atexit
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, or None when unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value.rstrip("/")
-    try:
-        value = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        value = None
-    return value.rstrip("/") if value else None
+_written: dict[str, SparkSession] = {}
 
 
-def require_shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a clear error when the session has none."""
-    value = shared_dir(spark)
+def shared_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.  A session that runs on one
+    machine only and names none gets a temporary folder of its own; on a
+    cluster a missing setting is an error."""
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: streaming and restartable jobs need a "
-            "shared folder for their checkpoints and intermediate tables"
-        )
-    return value
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs need a folder that all executors "
+                "share for their checkpoints and intermediate tables"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spark-shared-"))
+        value = spark.sparkContext.getCheckpointDir()
+    return value.rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise an iterative intermediate result as a Parquet table in
-    the shared folder and read it back, so that a lost executor does not
-    recompute every earlier iteration.  Parquet (rather than an RDD
-    checkpoint) keeps the columns prunable and gives adaptive execution the
-    table's size for its join choices.  Without a configured folder the
-    lineage is kept, which is correct but slower to recover."""
+    """Materialise an intermediate result as a Parquet table in the shared
+    folder and read it back, so that a lost executor does not recompute
+    every earlier step.  Parquet (rather than an RDD checkpoint) keeps the
+    columns prunable and gives adaptive execution the table's size for its
+    join choices.  The table is removed when the program ends, as lazy
+    results may read it until then."""
     spark = df.sparkSession
-    root = shared_dir(spark)
-    if root is None:
-        return df
-    path = f"{root}/tables/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _written[path] = spark
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete(path: str) -> None:
+    spark = _written.pop(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _delete_all() -> None:
+    for path in list(_written):
+        if _written[path].sparkContext._jsc is not None:
+            _delete(path)
+        else:
+            _written.pop(path)
