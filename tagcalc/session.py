@@ -40,11 +40,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     columns prunable and gives adaptive execution the table's size for its
     join choices.  The table is removed when the program ends, as lazy
     results may read it until then."""
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession)
     df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """Path of a new folder that all executors share, for files that are
+    needed until the program ends and are removed then."""
+    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
     _written[path] = spark
-    return spark.read.schema(df.schema).parquet(path)
+    return path
 
 
 def _delete(path: str) -> None:
