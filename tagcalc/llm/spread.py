@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 FILTER_WORDS = 1 << 17
 ROWS_PER_BUCKET = 20_000
+LEAST_BUCKETS = 256
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,35 +22,56 @@ def uniform(*columns: str | Column | int) -> Column:
 
 
 def buckets_for(rows: int) -> int:
-    """Buckets that keep each at about ROWS_PER_BUCKET rows."""
-    return max(8, -(-rows // ROWS_PER_BUCKET))
+    """Buckets that keep each at ROWS_PER_BUCKET rows or fewer, on average."""
+    return max(LEAST_BUCKETS, -(-rows // ROWS_PER_BUCKET))
 
 
-def number_rows(df: DataFrame, group: str, by: Column, tie: list[str], buckets: int, out: str) -> DataFrame:
-    """Number the rows of each group 0, 1, 2, ... in the order of `by`, a
-    number in [0, 1).  Each group is cut into buckets along `by`: counts of
-    earlier buckets come from a small table and only rows of one bucket are
-    sorted together, so no group has to fit into one task.  `df` is read
-    twice; it must give the same rows each time."""
-    df = df.withColumn("_by", by).withColumn("_bucket", F.floor(F.col("_by") * buckets).cast("int"))
-    counts = df.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+def running_total(df: DataFrame, group: str, by: Column, tie: list[str], buckets: int, amount: Column, out: str) -> DataFrame:
+    """Add the sum of `amount` over the rows of the same group that come
+    before this one in the order of `by`, a number in [0, 1).
+
+    Each group is cut into buckets along `by`: totals of earlier buckets come
+    from a small table and only rows of one bucket are sorted together, so no
+    group has to fit into one task.  `df` is read twice; it must give the same
+    rows each time.  Rows with a null group form a group."""
+    df = df.withColumns({"_by": by, "_bucket": F.floor(by * buckets).cast("int"), "_amount": amount})
+    totals = df.groupBy(F.col(group).alias("_group"), F.col("_bucket").alias("_at")).agg(F.sum("_amount").alias("_sum"))
     earlier = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.select("_group", "_at", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(group, "_bucket").orderBy("_by", *tie)
+    totals = totals.select("_group", "_at", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(group, "_bucket").orderBy("_by", *tie).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        df.join(counts, (F.col(group) == F.col("_group")) & (F.col("_bucket") == F.col("_at")))
-        .withColumn(out, F.col("_before") + F.row_number().over(within) - 1)
-        .drop("_by", "_bucket", "_group", "_at", "_before")
+        df.join(totals, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_bucket") == F.col("_at")))
+        .withColumn(out, F.col("_before") + F.coalesce(F.sum("_amount").over(within), F.lit(0)))
+        .drop("_by", "_bucket", "_amount", "_group", "_at", "_before")
     )
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """The rows of `df` whose `column` occurs in `keys`.  A bit table of the
-    keys goes to every task first and drops most other rows before they are
-    shuffled.  It has at most FILTER_WORDS rows whatever the number of keys;
-    the exact join after it removes what passes by chance."""
+def number_rows(df: DataFrame, group: str, by: Column, tie: list[str], buckets: int, out: str) -> DataFrame:
+    """Number the rows of each group 0, 1, 2, ... in the order of `by`; see
+    `running_total`."""
+    return running_total(df, group, by, tie, buckets, F.lit(1), out)
+
+
+def _flagged(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Add `_near`: true where `column` occurs in `keys`, and by chance
+    elsewhere.  The bit table that goes to every task has at most FILTER_WORDS
+    rows of 16 bytes whatever the number of keys."""
     word = F.pmod(F.xxhash64(column), F.lit(FILTER_WORDS))
     bit = f"cast(shiftrightunsigned(xxhash64({column}), 50) & 63 as int)"
     bits = keys.select(word.alias("_word"), F.expr(f"shiftleft(1L, {bit})").alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
-    near = df.join(F.broadcast(bits), word == F.col("_word")).where(F.expr(f"shiftrightunsigned(_bits, {bit}) & 1 = 1"))
-    return near.drop("_word", "_bits").join(keys.select(column), column, "left_semi")
+    near = F.coalesce(F.expr(f"shiftrightunsigned(_bits, {bit}) & 1 = 1"), F.lit(False)) & F.col(column).isNotNull()
+    return df.join(F.broadcast(bits), word == F.col("_word"), "left").withColumn("_near", near).drop("_word", "_bits")
+
+
+def likely_matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of `df` whose `column` occurs in `keys` and some others: a
+    cheap first sieve that spares most rows the shuffle of an exact join."""
+    return _flagged(df, keys, column).where("_near").drop("_near")
+
+
+def drop_matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of `df` whose `column` is null or does not occur in `keys`.
+    Only rows that pass the sieve are shuffled for the exact check."""
+    flagged = _flagged(df, keys, column)
+    unsure = flagged.where("_near").join(keys.select(column), column, "left_anti")
+    return flagged.where("not _near").unionByName(unsure).drop("_near")

@@ -2,45 +2,33 @@
 
 from __future__ import annotations
 
-import os
-import re
-
-UNIT = re.compile(r"\s*\S+|\s+")
-#: Characters on which this module's and the tokenizer's ideas of white space
-#: could differ; a text that has one is encoded in one piece.
-UNSURE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -‏ -  -⁯　﻿]")
-KEPT_UNITS = 300_000
-
-
-class Encoder:
-    """Encodes texts with a tokenizer file of the `tokenizers` library.
-
-    The byte-level pre-tokenizer never joins a character and the white space
-    after it, so a text's ids are those of its units (white space and the
-    word after it) one after another.  Ids of units are remembered, at most
-    KEPT_UNITS of them, and each is encoded about once per task."""
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in found]
-
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit integers."""
-        if UNSURE.search(text):
-            return self._encode([text])[0]
-        units = UNIT.findall(text)
-        known = self.known
-        if new := list({u for u in units if u not in known}):
-            if len(known) + len(new) > KEPT_UNITS:
-                known.clear()
-                new = list(set(units))
-            known.update(zip(new, self._encode(new)))
-        return b"".join(map(known.__getitem__, units))
+from array import array
+from functools import lru_cache
+
+#: How byte-level BPE splits text before merging; possessive, so no character is tried twice.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+
+
+def _letters() -> dict[str, int]:
+    """The letter that stands for each byte in a byte-level vocabulary:
+    printable bytes stand for themselves, the others for U+0100 onwards."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+@lru_cache(maxsize=2)
+def load_encoder(path: str):
+    """A function from text to its ids as little-endian unsigned 32-bit
+    integers, for a byte-level BPE file of the `tokenizers` library whose ids
+    follow the order of its merges.  `tokenizers` reads the file; the merging
+    runs in `tiktoken`, which gives the same ids several times faster.
+    Special tokens written in a text are ordinary text."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    letters = _letters()
+    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
+    encode = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: array("I", encode(text)).tobytes()

@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BYTES = 4_000_000
@@ -82,7 +83,7 @@ class Words:
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges of about `max_bytes` of text, so that the
     arrays made from it stay small; a longer single text is a range alone."""
-    sizes = pa.compute.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
