@@ -38,9 +38,8 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token ids of every document to indexed binary files and read
     each back by its key."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    folder = new_folder(spark)
-    buckets = token_files.write_token_files(docs, tokenizer_file(), END_ID, folder)
-    found = token_files.read_token_files(spark, folder, buckets, docs.select("doc_id"))
+    layout = token_files.write_token_files(docs, tokenizer_file(), END_ID, new_folder(spark))
+    found = token_files.read_token_files(layout, docs.select("doc_id"))
     return found.select("doc_id", "start", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
 
 

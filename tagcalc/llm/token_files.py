@@ -1,8 +1,9 @@
 """Token ids of a corpus as raw binary files with constant-time access by key.
 
 Layout of a folder:
-  ids/*.bin     token ids, little-endian unsigned 32-bit, nothing between
-                documents; files and the documents in them ascend by key
+  ids/*.bin     token ids, little-endian and unsigned, of 2 bytes if the
+                vocabulary allows it and else of 4; nothing between documents;
+                files and the documents in them ascend by key
   index/*.npz   for the keys of one hash bucket: a minimal perfect hash, and
                 per key a fingerprint, file, place in the file, length and
                 place in the whole corpus
@@ -12,15 +13,16 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcalc.llm.perfect_hash import PerfectHash
-from tagcalc.llm.tokens import load_encoder
+from tagcalc.llm.tokens import id_width, load_encoder
 from tagcalc.llm.words import mix
 from tagcalc.session import cut_lineage
 
@@ -29,6 +31,15 @@ MARK = np.uint64(0xA0761D6478BD642F)
 ENTRY = {"ids_file": np.int64, "offset": np.int64, "length": np.int64, "start": np.int64}
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What readers need to know of a folder of token files."""
+
+    folder: str
+    buckets: int
+    width: int
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
 
@@ -55,7 +66,7 @@ def _slices(batch: pa.RecordBatch, most: int = 2_000_000) -> Iterator[pa.RecordB
     return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def write_ids(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> DataFrame:
+def write_ids(docs: DataFrame, tokenizer: str, end_id: int, width: int, folder: str) -> DataFrame:
     """Write the ids files; return doc_id, ids_file, offset, length of each row.
     A file is named after its partition and task attempt, and only the rows of
     the attempts that succeeded name files, so a task that is lost or runs
@@ -74,9 +85,9 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> Data
             for batch in batches:
                 sizes = []
                 for text in batch["text"]:
-                    ids = encode(text.as_py() or "") + end
-                    out.write(ids)
-                    sizes.append(len(ids) // 4)
+                    ids = np.frombuffer(encode(text.as_py() or "") + end, "<u4")
+                    out.write(ids.astype(f"<u{width}").tobytes())
+                    sizes.append(len(ids))
                 ends = at + np.cumsum(sizes, dtype=np.int64)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.full(len(sizes), file)), pa.array(ends - sizes), pa.array(sizes, pa.int64())], names=["doc_id", "ids_file", "offset", "length"])
                 at = int(ends[-1]) if sizes else at
@@ -85,14 +96,15 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> Data
     return rows.mapInArrow(write, "doc_id long, ids_file long, offset long, length long")
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> int:
+def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> Layout:
     """Write the token ids of every document, each closed by `end_id`, and
-    their index.  Returns the number of index buckets, which readers need.
+    their index.
 
     A null text counts as empty.  Rows that share a doc_id are adjacent and
     read back as one document.  Rows without a doc_id are stored first; no key
     leads to them."""
-    entries = cut_lineage(write_ids(docs, tokenizer, end_id, folder))
+    width = id_width(tokenizer, end_id)
+    entries = cut_lineage(write_ids(docs, tokenizer, end_id, width, folder))
     files = entries.groupBy("ids_file").agg(F.min("doc_id").alias("first_id"), F.sum("length").alias("ids"))
     in_order = Window.orderBy(F.col("first_id").asc_nulls_first(), "ids_file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("ids_file", F.coalesce(F.sum("ids").over(in_order), F.lit(0)).alias("base"))
@@ -116,20 +128,20 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     placed = entries.where("doc_id is not null").join(files, "ids_file").select("doc_id", "ids_file", "offset", "length", (F.col("base") + F.col("offset")).alias("start"))
     placed = placed.mapInArrow(sort_out, "doc_id long, ids_file long, offset long, length long, start long, bucket long")
     placed.groupBy("bucket").applyInArrow(index, "keys long").agg(F.sum("keys")).collect()
-    return buckets
+    return Layout(folder, buckets, width)
 
 
 class TokenFiles:
     """Keyed access to a folder of token files, one index bucket at a time."""
 
-    def __init__(self, folder: str, buckets: int):
-        self.folder, self.buckets = folder, buckets
+    def __init__(self, layout: Layout):
+        self.layout = layout
         self.loaded: tuple[int, PerfectHash, dict[str, np.ndarray]] | None = None
 
     def find(self, bucket: int, keys: np.ndarray) -> dict[str, np.ndarray]:
         """Where the ids of keys of one bucket lie; absent keys are left out."""
         if self.loaded is None or self.loaded[0] != bucket:
-            store, path = _open(f"{self.folder}/index/{bucket}.npz")
+            store, path = _open(f"{self.layout.folder}/index/{bucket}.npz")
             if store.get_file_info(path).type == fs.FileType.NotFound:
                 return {"doc_id": keys[:0]} | {name: np.zeros(0, kind) for name, kind in ENTRY.items()}
             with store.open_input_file(path) as file:
@@ -143,25 +155,26 @@ class TokenFiles:
     def get(self, key: int) -> np.ndarray | None:
         """Token ids of one document, from one index entry and one read."""
         keys = np.array([key], np.int64)
-        entry = self.find(int(bucket_of(keys.view(np.uint64), self.buckets)[0]), keys)
+        entry = self.find(int(bucket_of(keys.view(np.uint64), self.layout.buckets)[0]), keys)
         if not len(entry['ids_file']):
             return None
-        store, path = _open(f"{self.folder}/ids/{entry['ids_file'][0]}.bin")
+        store, path = _open(f"{self.layout.folder}/ids/{entry['ids_file'][0]}.bin")
         with store.open_input_file(path) as file:
-            return np.frombuffer(file.read_at(4 * int(entry["length"][0]), 4 * int(entry["offset"][0])), "<u4")
+            width = self.layout.width
+            return np.frombuffer(file.read_at(width * int(entry["length"][0]), width * int(entry["offset"][0])), f"<u{width}")
 
 
-def read_token_files(spark: SparkSession, folder: str, buckets: int, keys: DataFrame) -> DataFrame:
-    """doc_id, start (ids of all documents before it) and token_ids of the
-    documents that `keys` (doc_id) asks for.  Keys are looked up by index
+def read_token_files(layout: Layout, keys: DataFrame) -> DataFrame:
+    """doc_id, start (ids of all documents before it) and token_ids (unsigned
+    32-bit) of the documents that `keys` (doc_id) asks for.  Keys are looked up by index
     bucket, then every ids file is read in its own order."""
 
     def sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("bucket", pa.array(bucket_of(batch["doc_id"].to_numpy().view(np.uint64), buckets)))
+            yield batch.append_column("bucket", pa.array(bucket_of(batch["doc_id"].to_numpy().view(np.uint64), layout.buckets)))
 
     def look_up(rows: pa.Table) -> pa.Table:
-        return pa.table(TokenFiles(folder, buckets).find(rows["bucket"][0].as_py(), rows["doc_id"].to_numpy()))
+        return pa.table(TokenFiles(layout).find(rows["bucket"][0].as_py(), rows["doc_id"].to_numpy()))
 
     def payload(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened, file = None, None
@@ -169,9 +182,10 @@ def read_token_files(spark: SparkSession, folder: str, buckets: int, keys: DataF
             ids = []
             for name, offset, length in zip(*(batch[c].to_pylist() for c in ("ids_file", "offset", "length"))):
                 if name != opened:
-                    store, path = _open(f"{folder}/ids/{name}.bin")
+                    store, path = _open(f"{layout.folder}/ids/{name}.bin")
                     opened, file = name, store.open_input_file(path)
-                ids.append(file.read_at(4 * length, 4 * offset))
+                read = file.read_at(layout.width * length, layout.width * offset)
+                ids.append(np.frombuffer(read, f"<u{layout.width}").astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["start"], pa.array(ids, pa.binary())], names=["doc_id", "start", "token_ids"])
 
     asked = keys.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct().mapInArrow(sort_out, "doc_id long, bucket long")

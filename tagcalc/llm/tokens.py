@@ -32,3 +32,10 @@ def load_encoder(path: str):
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
     encode = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
     return lambda text: array("I", encode(text)).tobytes()
+
+
+def id_width(path: str, *others: int) -> int:
+    """Bytes that hold any id of a tokenizer file and the others: 2 or 4."""
+    from tokenizers import Tokenizer
+
+    return 2 if max(Tokenizer.from_file(path).get_vocab_size(), *others) < 1 << 16 else 4

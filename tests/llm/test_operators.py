@@ -85,19 +85,19 @@ def test_perfect_hash_is_minimal():
 
 def test_token_files_return_every_document(spark, docs, encode, scratch_dir, empty):
     odd = spark.createDataFrame([(None, "no key", None, None, 0), (10**15, "twice", None, None, 0), (10**15, "<|endoftext|> it's", None, None, 0)], SCHEMA)
-    buckets = token_files.write_token_files(docs.union(odd), queries.tokenizer_file(), 2, scratch_dir + "/ids")
-    found = by_id(token_files.read_token_files(spark, scratch_dir + "/ids", buckets, docs.select("doc_id")))
+    layout = token_files.write_token_files(docs.union(odd), queries.tokenizer_file(), 2, scratch_dir + "/ids")
+    found = by_id(token_files.read_token_files(layout, docs.select("doc_id")))
     start = len(encode("no key"))
     for doc_id, text, *_ in ROWS:
         ids = encode(text)
         assert np.frombuffer(found[doc_id]["token_ids"], "<u4").tolist() == ids and found[doc_id]["start"] == start
         start += len(ids)
-    files = token_files.TokenFiles(scratch_dir + "/ids", buckets)
+    files = token_files.TokenFiles(layout)
     assert files.get(ROWS[3][0]).tolist() == encode(ROWS[3][1])
     assert files.get(-(10**12)) is None
     assert sorted(files.get(10**15).tolist()) == sorted(encode("twice") + encode("<|endoftext|> it's"))
-    buckets = token_files.write_token_files(empty, queries.tokenizer_file(), 2, scratch_dir + "/none")
-    assert token_files.read_token_files(spark, scratch_dir + "/none", buckets, docs.select("doc_id")).count() == 0
+    layout = token_files.write_token_files(empty, queries.tokenizer_file(), 2, scratch_dir + "/none")
+    assert token_files.read_token_files(layout, docs.select("doc_id")).count() == 0
 
 
 def test_language_is_right_on_held_out_documents(spark, data_root):
