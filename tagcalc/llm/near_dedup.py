@@ -15,9 +15,9 @@ from tagcalc.llm.spread import likely_matching
 from tagcalc.llm.words import hash_words, mix, text_slices
 from tagcalc.session import cut_lineage
 
-COORDINATES = 512
 BANDS, BAND_WIDTH = 40, 6  # a pair of similarity 0.8 shares no band once in 190,000 times
-SIGN_WORDS = COORDINATES // 64
+SIGN_WORDS = 48
+SIGNS = 64 * SIGN_WORDS
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -30,7 +30,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(runs[a:b]) if b > a else whole[i : i + (count[i] > 0)] for i, (a, b) in enumerate(zip(bounds, bounds[1:]))]
 
 
-def sketch(sets: list[np.ndarray], size: int = COORDINATES) -> np.ndarray:
+def sketch(sets: list[np.ndarray], size: int) -> np.ndarray:
     """Fast similarity sketches: one row of `size` coordinates per set.
 
     In each round every element falls into a hashed place, and the least
@@ -59,22 +59,32 @@ def sketch(sets: list[np.ndarray], size: int = COORDINATES) -> np.ndarray:
 
 def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, `content` (128 bits that name the shingle set, null
-    if it is empty), `bands` (hashes of groups of coordinates) and `signs` (a
-    bit of each coordinate, in 64-bit words)."""
+    if it is empty) and `bands`, hashes of groups of sketch coordinates."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, "text", 1_000_000)):
             sets = shingle_sets(batch["text"], size)
-            coordinates = sketch(sets)
+            coordinates = sketch(sets, BANDS * BAND_WIDTH)
             bands = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for i in range(BAND_WIDTH):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + coordinates[:, i * BANDS : (i + 1) * BANDS])
-            signs = np.packbits((coordinates & np.uint64(1)).astype(bool), axis=1).view(np.int64)
             names = [np.array([s.sum(), mix(s ^ EMPTY).sum()], np.uint64).tobytes() if len(s) else None for s in sets]
-            lists = [pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * x.shape[1], pa.array(x.reshape(-1).view(np.int64))) for x in (bands, signs)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()), *lists], names=["doc_id", "n_shingles", "content", "bands", "signs"])
+            lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, pa.array(bands.reshape(-1).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()), lists], names=["doc_id", "n_shingles", "content", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketched, "doc_id long, n_shingles long, content binary, bands array<long>, signs array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketched, "doc_id long, n_shingles long, content binary, bands array<long>")
+
+
+def sign_documents(docs: DataFrame, size: int) -> DataFrame:
+    """doc_id and s0, s1, ...: one bit of each coordinate of a long sketch.
+    Sets of similarity s differ in (1 - s) / 2 of them."""
+
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, "text", 1_000_000, 500)):
+            signs = np.packbits((sketch(shingle_sets(batch["text"], size), SIGNS) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, signs.T.copy())], names=["doc_id", *(f"s{i}" for i in range(SIGN_WORDS))])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(signed, ", ".join(["doc_id long", *(f"s{i} long" for i in range(SIGN_WORDS))]))
 
 
 def confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -124,18 +134,19 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     links = cut_lineage(confirm(docs, cut_lineage(first), shingle_words, percent))
 
     groups = connected_components(links)
-    signs = heads.select("doc_id", *[F.col("signs")[i].alias(f"s{i}") for i in range(SIGN_WORDS)])
     placed = members.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     placed = cut_lineage(placed)
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "low")
-    apart = cut_lineage(placed.join(apart, "band").join(signs, "doc_id"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "low")
+    apart = cut_lineage(placed.join(mixed, "band"))
+    signs = cut_lineage(sign_documents(likely_matching(docs, apart.select("doc_id").distinct(), "doc_id"), shingle_words).dropDuplicates(["doc_id"]))
+    apart = apart.join(signs.join(heads.select("doc_id", "bands"), "doc_id"), "doc_id")
     similarity = percent / 100
-    differing = COORDINATES * (1 - similarity) / 2
-    slack = 4.5 * (COORDINATES * (1 - similarity**2) / 4) ** 0.5
-    left = apart.where("component <> low").select("band", *[F.col(c).alias(f"l_{c}") for c in apart.columns if c not in ("band", "low")])
+    most_unlike = SIGNS * (1 - similarity) / 2 + 4.5 * (SIGNS * (1 - similarity**2) / 4) ** 0.5
+    left = apart.where("component <> low").select(*[F.col(c).alias(f"l_{c}") for c in apart.columns if c != "low"])
     unlike = sum((F.bit_count(F.col(f"l_s{i}").bitwiseXOR(F.col(f"s{i}"))) for i in range(SIGN_WORDS)), F.lit(0))
-    across = left.join(apart, (left["band"] == apart["band"]) & (F.col("component") < F.col("l_component")) & (unlike <= differing + slack))
-    rest = cut_lineage(across.select(F.col("doc_id").alias("a"), F.col("l_doc_id").alias("b")).distinct())
+    first_shared = F.array_min(F.array_intersect("l_bands", "bands")) == F.col("band")  # so that a pair is made once
+    across = left.join(apart, (F.col("l_band") == F.col("band")) & (F.col("component") < F.col("l_component")) & (unlike <= most_unlike) & first_shared)
+    rest = cut_lineage(across.select(F.col("doc_id").alias("a"), F.col("l_doc_id").alias("b")))
     links = links.unionByName(confirm(docs, rest, shingle_words, percent))
 
     groups = connected_components(links).withColumnRenamed("node", "class_id")

@@ -80,11 +80,12 @@ class Words:
         return rolling(self.hashes, self.bounds[:-1], self.bounds[1:])
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges of about `max_bytes` of text, so that the
-    arrays made from it stay small; a longer single text is a range alone."""
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES, max_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into row ranges of about `max_bytes` of text and at most
+    `max_rows` rows, so that the arrays made from it stay small; a longer
+    single text is a range alone."""
     sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // max_bytes
+    part = np.cumsum(sizes) // max_bytes + np.arange(batch.num_rows) // max_rows
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
