@@ -125,7 +125,9 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> tuple[DataFrame, Dat
     doc_id.  Repeated rows are treated alike."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     summary = cut_lineage(summarise(docs, window))
-    originals = summary.where(F.col("n_words") >= window).groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    # Tables that many rows may join on one value are written first: Spark can then split that value's rows over tasks.
+    originals = summary.where(F.col("n_words") >= window).groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    originals = cut_lineage(originals.where("n > 1").drop("n"))
     summary = summary.join(originals, "digest", "left").withColumn("copy", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))).drop("first_id")
     summary = cut_lineage(summary)
 
@@ -136,6 +138,7 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> tuple[DataFrame, Dat
 
     windows = cut_lineage(window_hashes(likely_matching(docs, shared, "doc_id").join(shared, "doc_id"), window))
     first = windows.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id").select("hash", "first_id")
+    first = cut_lineage(first)
     later = windows.join(first, "hash").where("doc_id > first_id").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
     later = cut_lineage(later)
     return summary.drop("landmarks"), remove_windows(likely_matching(docs, later, "doc_id").join(later, "doc_id"), window)
