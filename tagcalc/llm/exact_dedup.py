@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagcalc.llm.spread import likely_matching
+from tagcalc.llm.spread import likely_matching, map_texts
 from tagcalc.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,7 +39,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             heads = np.frombuffer(b"".join(d[:8] for d in digests), np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(digests, pa.binary()), pa.array(heads)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(hashed, "doc_id long, digest binary, fingerprint long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), hashed, "doc_id long, digest binary, fingerprint long")
 
 
 def merge_counts(remainders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tagcalc.llm.spread import map_texts
+
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rt s samp small span strike strong sub sup time tt u var wbr br img".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("script style template noscript title iframe svg math object canvas head textarea select".split())
@@ -196,4 +198,4 @@ def extract_pages(pages: DataFrame, model: ChainField) -> DataFrame:
             texts = [main_text(html.as_py() or "", model) for html in batch["html"]]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    return pages.mapInArrow(extract, fields)
+    return map_texts(pages, extract, fields)

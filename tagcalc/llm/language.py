@@ -13,10 +13,10 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagcalc.llm.spread import uniform
+from tagcalc.llm.spread import limit_batches, uniform
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -116,5 +116,6 @@ def language_of(text: str, references: dict[str, list[str]]) -> Column:
             found = [parser.classify(t.as_py()) if references else (UNDETERMINED, 0.0) for t in batch]
             yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
 
+    limit_batches(SparkSession.active())
     # Marked as not deterministic, so that a filter on the result does not run it again.
     return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(F.col(text).cast("string"))

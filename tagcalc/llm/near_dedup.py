@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcalc.llm.components import connected_components
-from tagcalc.llm.spread import likely_matching
+from tagcalc.llm.spread import likely_matching, map_texts
 from tagcalc.llm.words import hash_words, mix, text_slices
 from tagcalc.session import cut_lineage
 
@@ -72,7 +72,7 @@ def sketch_documents(docs: DataFrame, size: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, pa.array(bands.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.binary()), lists], names=["doc_id", "n_shingles", "content", "bands"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketched, "doc_id long, n_shingles long, content binary, bands array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), sketched, "doc_id long, n_shingles long, content binary, bands array<long>")
 
 
 def sign_documents(docs: DataFrame, size: int) -> DataFrame:
@@ -84,7 +84,7 @@ def sign_documents(docs: DataFrame, size: int) -> DataFrame:
             signs = np.packbits((sketch(shingle_sets(batch["text"], size), SIGNS) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, signs.T.copy())], names=["doc_id", *(f"s{i}" for i in range(SIGN_WORDS))])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(signed, ", ".join(["doc_id long", *(f"s{i} long" for i in range(SIGN_WORDS))]))
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), signed, ", ".join(["doc_id long", *(f"s{i} long" for i in range(SIGN_WORDS))]))
 
 
 def confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -104,7 +104,7 @@ def confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
             alike = 100 * shared >= percent * total
             yield pa.RecordBatch.from_arrays([pa.array(a[alike]), pa.array(b[alike])], names=["a", "b"])
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return map_texts(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

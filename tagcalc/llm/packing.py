@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagcalc.llm.spread import buckets_for, number_rows, uniform
+from tagcalc.llm.spread import buckets_for, map_texts, number_rows, uniform
 from tagcalc.llm.tokens import load_encoder
 from tagcalc.llm.words import text_slices
 
@@ -40,7 +40,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def plan_places(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:

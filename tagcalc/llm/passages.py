@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagcalc.llm.spread import likely_matching
+from tagcalc.llm.spread import likely_matching, map_texts
 from tagcalc.llm.words import Words, hash_words, text_slices
 from tagcalc.session import cut_lineage
 
@@ -73,7 +73,7 @@ def summarise(docs: DataFrame, window: int) -> DataFrame:
                 names=["doc_id", "n_words", "digest", "landmarks"],
             )
 
-    return docs.mapInArrow(summary, "doc_id long, n_words long, digest binary, landmarks array<long>")
+    return map_texts(docs, summary, "doc_id long, n_words long, digest binary, landmarks array<long>")
 
 
 def window_hashes(docs: DataFrame, window: int) -> DataFrame:
@@ -90,7 +90,7 @@ def window_hashes(docs: DataFrame, window: int) -> DataFrame:
             ids = np.repeat(batch["doc_id"].to_numpy(), counts)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(at - np.repeat(bounds[:-1], counts)), pa.array(hashes[at].view(np.int64))], names=["doc_id", "start", "hash"])
 
-    return docs.select("doc_id", "text", "shared").mapInArrow(windows, "doc_id long, start long, hash long")
+    return map_texts(docs.select("doc_id", "text", "shared"), windows, "doc_id long, start long, hash long")
 
 
 def remove_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -111,7 +111,7 @@ def remove_windows(docs: DataFrame, window: int) -> DataFrame:
                 kept.append(joined_words(words, i, keep))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], names=["doc_id", "n_removed", "kept"])
 
-    return docs.select("doc_id", "text", "starts").mapInArrow(remove, "doc_id long, n_removed long, kept string")
+    return map_texts(docs.select("doc_id", "text", "starts"), remove, "doc_id long, n_removed long, kept string")
 
 
 def repeated_passages(docs: DataFrame, window: int = 50) -> tuple[DataFrame, DataFrame]:

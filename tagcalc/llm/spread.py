@@ -3,18 +3,36 @@ spread over the cluster whatever the size of one group."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FILTER_WORDS = 1 << 17
 ROWS_PER_BUCKET = 20_000
 LEAST_BUCKETS = 256
+ROWS_PER_BATCH = 1_000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send at most ROWS_PER_BATCH rows at a time to Python for the rest of the
+    session: rows hold whole texts, and Spark's default of 10,000 of them can
+    take a large part of an executor's memory."""
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(rows, str(min(ROWS_PER_BATCH, int(spark.conf.get(rows)))))
+
+
+def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """`mapInArrow` for rows that hold whole texts."""
+    limit_batches(docs.sparkSession)
+    return docs.mapInArrow(function, schema)
+
+
 def uniform(*columns: str | Column | int) -> Column:
     """A repeatable pseudo-random number in (0, 1) made from the columns."""
     bits = F.shiftrightunsigned(F.xxhash64(*[F.lit(c) if isinstance(c, int) else c for c in columns]), 12)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcalc.llm.perfect_hash import PerfectHash
+from tagcalc.llm.spread import map_texts
 from tagcalc.llm.tokens import id_width, load_encoder
 from tagcalc.llm.words import mix
 from tagcalc.session import cut_lineage
@@ -93,7 +94,7 @@ def write_ids(docs: DataFrame, tokenizer: str, end_id: int, width: int, folder:
                 at = int(ends[-1]) if sizes else at
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return rows.mapInArrow(write, "doc_id long, ids_file long, offset long, length long")
+    return map_texts(rows, write, "doc_id long, ids_file long, offset long, length long")
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> Layout:
