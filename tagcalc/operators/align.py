@@ -85,8 +85,8 @@ def calc_days(
     params).  With `drop_silent`, operands that never report are dropped;
     otherwise they stay, NULL on every day.
 
-    Which operands report is read off the join of daily values and operands
-    itself, so the readings are scanned and shuffled once.  An incremental
+    Which operands report is read off the grouped operand values, whose
+    shuffle is reused, so the readings are scanned and shuffled once.  An incremental
     caller passes `pairs` (calc_tag, day) to compute only those days, and
     then `reporting` (tag) for the tags that report anywhere in history.
     """
@@ -96,19 +96,19 @@ def calc_days(
         if drop_silent and reporting is None:
             raise ValueError("restricting to pairs needs the reporting tags of all history")
         joined = joined.join(pairs, ["calc_tag", "day"], "left_semi")
+    days = joined.groupBy("calc_tag", "day").agg(
+        F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("vals")
+    )
     if drop_silent:
         if reporting is not None:
             operands = operands.join(reporting.select("tag").distinct(), "tag", "left_semi")
         else:
-            present = joined.select("calc_tag", "tag").distinct()
+            present = days.select("calc_tag", F.explode(F.map_keys("vals")).alias("tag")).distinct()
             operands = operands.join(present, ["calc_tag", "tag"], "left_semi")
     info = operands.groupBy("calc_tag", "calc_type").agg(
         F.array_sort(F.collect_list(F.struct("pos", "tag"))).alias("kept"),
         F.count(F.lit(1)).cast("int").alias("n_kept"),
     )
-    days = joined.groupBy("calc_tag", "day").agg(
-        F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("vals")
-    )
     return CalcDays(info, days)
 
 

@@ -32,7 +32,6 @@ from tagcalc.functions.exprs import clean_result, render_number, split_items, tr
 from tagcalc.operators.align import CalcDays, calc_days
 from tagcalc.operators.catalog import formula_definitions
 from tagcalc.operators.daily import daily_values
-from tagcalc.session import cut_lineage
 
 # Operator characters of the formula language.
 OPERATORS = ["(", ")", "+", "-", "*", "/"]
@@ -42,13 +41,13 @@ NUMBER = r"(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 DISPLAY_TOKEN = r"[()+*/-]|[^()+*/-]+"
 # A number counts only when it ends where its run of characters ends.
 EVAL_TOKEN = NUMBER + r"(?![^()+*/-])|" + DISPLAY_TOKEN
-IS_NUMBER = "^" + NUMBER + "$"
-IS_OPERATOR = r"^[()+*/-]$"
+IS_NUMBER = "^" + NUMBER + r"\z"
+IS_OPERATOR = r"^[()+*/-]\z"
 # Token classes: v operand, s sign or additive operator, m * or /, ( and ).
-# Unary signs may stand only before an operand or '('.
-VALID_SEQUENCE = r"^(s?\()*s?v\)*([sm](s?\()*s?v\)*)*$"
-# Number of shapes compiled into one CASE expression.
-SHAPES_PER_BATCH = 100
+# Unary signs may stand only before an operand or '('.  These are the
+# neighbours that no well-formed formula has; a search for them takes no more
+# stack however long the formula is.
+FORBIDDEN_NEIGHBOURS = r"^[m)]|^ss|[sm(]\z|v[v(]|\)[v(]|\([m)]|\(ss|[sm][m)]|mss|sss"
 
 
 def display_tokens(compact: Column) -> Column:
@@ -160,7 +159,7 @@ def _with_validation(defs: DataFrame) -> DataFrame:
     reason = (
         F.when(F.size("tokens") == 0, "empty")
         .when((depth["d"] != 0) | depth["neg"], "unbalanced")
-        .when(~classes.rlike(VALID_SEQUENCE), "sequence")
+        .when(classes.rlike(FORBIDDEN_NEIGHBOURS), "sequence")
         .when(F.exists(unlisted, lambda n: n.rlike(r"^[0-9.]")), "bad_token")
         .when(F.size(unlisted) > 0, "unknown_name")
     )
@@ -270,7 +269,7 @@ def compile_formulas(defs: DataFrame) -> DataFrame:
             F.struct(
                 e["slot"].alias("slot"),
                 F.when(~_is_number(e["tok"]), e["tok"]).alias("name"),
-                F.when(_is_number(e["tok"]), e["tok"].cast("double")).alias("num"),
+                F.when(_is_number(e["tok"]), e["tok"].try_cast("double")).alias("num"),
             ),
         )
 
@@ -283,10 +282,10 @@ def compile_formulas(defs: DataFrame) -> DataFrame:
 
 def _evaluate(df: DataFrame, shapes: list[str]) -> Column:
     """CASE over the compiled shapes, evaluated against the array column v."""
-    expr = F.lit(None).cast("double")
+    chosen = F.when(F.lit(False), F.lit(None).cast("double"))
     for s in shapes:
-        expr = F.when(F.col("compiled") == F.lit(s), F.expr(s).cast("double")).otherwise(expr)
-    return expr
+        chosen = chosen.when(F.col("compiled") == F.lit(s), F.expr(s).cast("double"))
+    return chosen
 
 
 # ------------------------------------------------------------- evaluating
@@ -352,18 +351,7 @@ def _formula_frame(
         "vals",
     )
     shapes = sorted(r[0] for r in compiled.select("compiled").distinct().collect())
-    batches = [shapes[i : i + SHAPES_PER_BATCH] for i in range(0, len(shapes), SHAPES_PER_BATCH)] or [[]]
-    if len(batches) == 1:
-        return rows.withColumn("raw", _evaluate(rows, batches[0]))
-    rows = cut_lineage(rows)
-    parts = []
-    for batch in batches:
-        parts.append(rows.where(F.col("compiled").isin(batch)).withColumn("raw", _evaluate(rows, batch)))
-    uncompiled = rows.where(F.col("compiled").isNull()).withColumn("raw", F.lit(None).cast("double"))
-    out = uncompiled
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+    return rows.withColumn("raw", _evaluate(rows, shapes))
 
 
 def formula_calcs(

@@ -8,7 +8,7 @@ callers and tests can check them.  Rewrites go to a new table version
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagcalc.functions.exprs import day_of
@@ -43,25 +43,29 @@ def nightly_run(tags: DataFrame, feed: DataFrame, results_path: str) -> DataFram
     """Validate the catalog, compute simple and formula results over all
     history, append them to the results table and return the run report:
     rows written and definitions skipped, by reason."""
-    rows = runs.nightly_rows(tags, feed)
-    append_results(rows, results_path)
-    return run_report(tags, rows)
-
-
-def run_report(tags: DataFrame, rows: DataFrame) -> DataFrame:
-    """item, count: rows written and definitions skipped by reason."""
-    routes = cat.load_tag_catalog(tags)
-    simple_types = F.col("calc_type").isin(["+", "Sum", "-", "Difference", "*", "Product", "/"])
+    written = Observation()
+    append_results(runs.nightly_rows(tags, feed).observe(written, F.count(F.lit(1)).alias("count")), results_path)
+    return run_report(tags, tags.sparkSession.createDataFrame([(written.get["count"],)], "count long"))
+
+
+def run_report(tags: DataFrame, written: DataFrame) -> DataFrame:
+    """item, count: rows written (`written`, one row with `count`) and
+    definitions skipped by reason.  A tag counts as computed if the run uses a
+    definition of it, whatever other rows it has in the catalog."""
+    used = cat.simple_definitions(tags).select("tag", "calc_type").unionByName(cat.formula_definitions(tags).select("tag", F.lit("Custom").alias("calc_type")))
+    used = used.join(runs.defined_on_both_paths(tags), "tag", "left_anti").select("tag", F.lit(True).alias("used"), F.col("calc_type").alias("used_type"))
+    routes = cat.load_tag_catalog(tags).join(used, "tag", "left")
+    known = F.col("used_type").isin(["+", "Sum", "-", "Difference", "*", "Product", "/", "Custom"])
     reason = (
-        F.when(F.col("route") == "conflict", "skipped_conflict")
+        F.when(F.col("used") & F.coalesce(known, F.lit(False)), "computed")
+        .when(F.col("used"), "skipped_unknown_type")
+        .when(F.col("route") == "conflict", "skipped_conflict")
         .when(F.col("route") == "input", "skipped_not_calc")
         .when(F.col("route") == "ignored", "skipped_no_path")
-        .when((F.col("route") == "simple") & ~F.coalesce(simple_types, F.lit(False)), "skipped_unknown_type")
-        .otherwise("computed")
+        .otherwise("skipped_conflict")
     )
     defs = routes.groupBy(reason.alias("item")).agg(F.count(F.lit(1)).alias("count"))
-    written = rows.agg(F.count(F.lit(1)).alias("count")).select(F.lit("rows_written").alias("item"), "count")
-    return written.unionByName(defs)
+    return written.select(F.lit("rows_written").alias("item"), "count").unionByName(defs)
 
 
 def upsert_calc_results(history_root: str, tags: DataFrame, feed: DataFrame) -> DataFrame:

@@ -371,7 +371,7 @@ def nightly_run_report(spark: SparkSession, d: str) -> DataFrame:
     from tagcalc.plans.jobs import run_report
 
     tags = _tags(spark, d)
-    return run_report(tags, runs.nightly_rows(tags, _readings(spark, d)))
+    return run_report(tags, runs.nightly_rows(tags, _readings(spark, d)).groupBy().count())
 
 
 def ingest_file_counts(spark: SparkSession, d: str) -> DataFrame:

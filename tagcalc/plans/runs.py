@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagcalc.functions.exprs import day_of, midnight
 from tagcalc.operators import edits, formula, simple
 from tagcalc.operators.align import calc_days
-from tagcalc.operators.catalog import calc_operands, simple_definitions
+from tagcalc.operators.catalog import calc_operands, formula_definitions, simple_definitions
 from tagcalc.operators.daily import daily_values
 from tagcalc.session import cut_lineage
 
@@ -31,11 +31,18 @@ def formula_results(tags: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def defined_on_both_paths(tags: DataFrame) -> DataFrame:
+    """Tags with a simple and a formula definition: tag."""
+    return simple_definitions(tags).join(formula_definitions(tags), "tag", "left_semi").select("tag")
+
+
 def nightly_rows(tags: DataFrame, readings: DataFrame) -> DataFrame:
     """Simple and formula results together, in the results-table layout.
 
-    Daily values are computed once and shared by both paths.
+    Daily values are computed once and shared by both paths.  A tag that both
+    paths define is in conflict and gives no rows, so (tag, ts) stays unique.
     """
+    tags = tags.join(defined_on_both_paths(tags), "tag", "left_anti")
     daily = daily_values(readings)
     s = simple.simple_calcs_from_daily(tags, daily)
     f = formula.formula_calcs_from_daily(tags, daily).select("calc_tag", "day", "value")

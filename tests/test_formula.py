@@ -113,8 +113,15 @@ def test_operand_mismatch(spark):
     assert got == {("D", "unlisted"), ("B", "unused"), ("C", "unused")}
 
 
-def test_many_shapes_are_compiled_in_batches(spark, monkeypatch):
-    monkeypatch.setattr(formula, "SHAPES_PER_BATCH", 2)
+def test_long_and_oddly_ended_formulas_do_not_stop_a_run(spark):
+    formulas = ["+".join(["A"] * 10_000), "+".join(["A"] * 10_000) + "+", "A*5\n", "A*5\u2028", "A*5"]
+    got = {r.calc_tag: r.valid for r in formula.validate_formulas(_catalog(spark, formulas)).collect()}
+    assert got == {"F0": True, "F1": False, "F2": False, "F3": False, "F4": True}
+    got = {(r.calc_tag, r.day): r.value for r in formula.formula_calcs(_catalog(spark, formulas[2:]), golden_readings(spark)).collect()}
+    assert got[("F2", day(1))] == 50.0 and got[("F0", day(1))] is None and got[("F1", day(1))] is None
+
+
+def test_several_shapes_in_one_plan(spark):
     formulas = ["A+B", "A-B", "A*B", "A/B", "(A+B)*C"]
     tags = _catalog(spark, formulas)
     got = {(r.calc_tag, r.day): r.value for r in formula.formula_calcs(tags, golden_readings(spark)).collect()}
