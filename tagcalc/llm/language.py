@@ -20,7 +20,7 @@ from tagcalc.llm.spread import limit_batches, uniform
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:

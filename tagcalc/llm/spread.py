@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 FILTER_WORDS = 1 << 17
 ROWS_PER_BUCKET = 20_000
 LEAST_BUCKETS = 256
-ROWS_PER_BATCH = 1_000
+ROWS_PER_BATCH = 250
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
