@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagcalc.llm.components import connected_components
@@ -18,6 +18,7 @@ from tagcalc.session import cut_lineage
 BANDS, BAND_WIDTH = 40, 6  # a pair of similarity 0.8 shares no band once in 190,000 times
 SIGN_WORDS = 48
 SIGNS = 64 * SIGN_WORDS
+WORTH_ANOTHER_TURN = 10  # draw leaders again if more than one comparison in so many found a link
 EMPTY = np.uint64(2**64 - 1)
 
 
@@ -107,6 +108,39 @@ def confirm(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
     return map_texts(both.select("a", "b", "text_a", "text_b"), compare, "a long, b long")
 
 
+def most_unlike(percent: int) -> float:
+    """Signs in which two sets of this similarity differ at most, but for
+    chance beyond four and a half standard errors."""
+    similarity = percent / 100
+    return SIGNS * (1 - similarity) / 2 + 4.5 * (SIGNS * (1 - similarity**2) / 4) ** 0.5
+
+
+def _unlike(left: str, right: str) -> Column:
+    """Number of signs in which two documents differ."""
+    return sum((F.bit_count(F.col(f"{left}s{i}").bitwiseXOR(F.col(f"{right}s{i}"))) for i in range(SIGN_WORDS)), F.lit(0))
+
+
+def _still_apart(places: DataFrame, links: DataFrame) -> DataFrame:
+    """The places (band, doc_id) in bands that hold more than one group of
+    linked documents, with `component`, the document's group, and `low`, the
+    least group of the band."""
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    placed = cut_lineage(places.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "low")
+    return cut_lineage(placed.join(mixed, "band"))
+
+
+def _nearest_leaders(apart: DataFrame, signs: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b): each document b with the likest leader of its bands that
+    is in another group.  Every turn draws new leaders, one a band."""
+    drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
+    leaders = apart.groupBy("band").agg(F.min(drawn).alias("leader")).select("band", F.col("leader.doc_id").alias("a"), F.col("leader.component").alias("its"))
+    pairs = apart.join(leaders, "band").where("component <> its").select("a", F.col("doc_id").alias("b")).distinct()
+    pairs = pairs.join(signs.withColumnRenamed("doc_id", "b"), "b")
+    pairs = pairs.join(signs.select(F.col("doc_id").alias("a"), *[F.col(f"s{i}").alias(f"l_s{i}") for i in range(SIGN_WORDS)]), "a")
+    return pairs.select("a", "b", _unlike("l_", "").alias("unlike")).where(F.col("unlike") <= most_unlike(percent)).groupBy("b").agg(F.min_by("a", "unlike").alias("a")).select("a", "b")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity
     of `percent` or more, directly or through others: doc_id, n_shingles,
@@ -114,10 +148,11 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     Documents with equal sets are one from the start.  The others meet in
     bands of their sketches.  First each is compared with the document that
-    leads most of its bands; then, across groups that are still apart, with
-    every document it shares a band with, unless their sketches rule the
-    similarity out (by more than four standard errors).  So no pairs are made within a
-    group, however large, and none between groups is left out.
+    leads most of its bands.  Then groups that are still apart draw new leaders
+    and compare again, for as long as that joins many of them.  Last, each is
+    compared with every document of another group that it shares a band with,
+    unless their sketches rule the similarity out.  So no pairs are made within
+    a group, however large, and none between groups is left out.
 
     Documents without words, or without a doc_id, are linked with nothing.
     Repeated rows count as one document."""
@@ -133,19 +168,25 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     first = votes.groupBy(F.col("doc_id").alias("b")).agg(F.max_by("leader", "count").alias("a"))
     links = cut_lineage(confirm(docs, cut_lineage(first), shingle_words, percent))
 
-    groups = connected_components(links)
-    placed = members.select("band", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    placed = cut_lineage(placed)
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "low")
-    apart = cut_lineage(placed.join(mixed, "band"))
+    places = members.select("band", "doc_id")
+    apart = _still_apart(places, links)
     signs = cut_lineage(sign_documents(likely_matching(docs, apart.select("doc_id").distinct(), "doc_id"), shingle_words).dropDuplicates(["doc_id"]))
+    turn = 0
+    while True:
+        turn += 1
+        tried = cut_lineage(_nearest_leaders(apart, signs, turn, percent))
+        found = cut_lineage(confirm(docs, tried, shingle_words, percent))
+        links = links.unionByName(found)
+        n_tried, n_found = tried.count(), found.count()
+        if n_found:
+            apart = _still_apart(places, links)
+        if n_found * WORTH_ANOTHER_TURN <= n_tried:
+            break
+
     apart = apart.join(signs.join(heads.select("doc_id", "bands"), "doc_id"), "doc_id")
-    similarity = percent / 100
-    most_unlike = SIGNS * (1 - similarity) / 2 + 4.5 * (SIGNS * (1 - similarity**2) / 4) ** 0.5
     left = apart.where("component <> low").select(*[F.col(c).alias(f"l_{c}") for c in apart.columns if c != "low"])
-    unlike = sum((F.bit_count(F.col(f"l_s{i}").bitwiseXOR(F.col(f"s{i}"))) for i in range(SIGN_WORDS)), F.lit(0))
     first_shared = F.array_min(F.array_intersect("l_bands", "bands")) == F.col("band")  # so that a pair is made once
-    across = left.join(apart, (F.col("l_band") == F.col("band")) & (F.col("component") < F.col("l_component")) & (unlike <= most_unlike) & first_shared)
+    across = left.join(apart, (F.col("l_band") == F.col("band")) & (F.col("component") < F.col("l_component")) & (_unlike("l_", "") <= most_unlike(percent)) & first_shared)
     rest = cut_lineage(across.select(F.col("doc_id").alias("a"), F.col("l_doc_id").alias("b")))
     links = links.unionByName(confirm(docs, rest, shingle_words, percent))
 
