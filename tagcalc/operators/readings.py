@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagcalc.functions.exprs import day_of, finite_or_null
+from tagcalc.functions.exprs import day_of, finite_or_null, midnight
+from tagcalc.operators.catalog import CALC_CLASS, operand_items
+from tagcalc.operators.daily import daily_values
 
 _DAY_SECONDS = 86400
 
@@ -200,3 +202,48 @@ def approx_reporting_tags_per_day(readings: DataFrame, rsd: float = 0.01) -> Dat
         F.approx_count_distinct("tag", rsd).cast("double").alias("tags"),
         F.count(F.lit(1)).alias("readings"),
     )
+
+
+def thin_old_readings(readings: DataFrame, before: str) -> DataFrame:
+    """The readings with those dated before `before` replaced by one a tag and
+    day: the day's peak at midnight, with the latest arrival.  Daily values,
+    and so all calculations, stay the same.
+
+    Columns: tag, ts, value, received_at.
+    """
+    limit = F.to_timestamp_ntz(F.lit(before))
+    old = readings.where(F.col("ts") < limit).groupBy("tag", day_of(F.col("ts")).alias("day")).agg(
+        F.max(finite_or_null(F.col("value"))).alias("value"), F.max("received_at").alias("received_at")
+    )
+    recent = readings.where(F.col("ts") >= limit).select("tag", "ts", "value", "received_at")
+    return recent.unionByName(old.select("tag", midnight(F.col("day")).alias("ts"), "value", "received_at"))
+
+
+def repair_reading_tags(readings: DataFrame, tags: DataFrame) -> DataFrame:
+    """The readings with tags that differ from exactly one catalog tag only in
+    case or outer spaces spelt as in the catalog.  All others stay.
+
+    Columns: tag, ts, value, received_at, received_tag.
+    """
+    spellings = tags.groupBy(_norm(F.col("tag")).alias("_norm")).agg(F.collect_set("tag").alias("_tags"))
+    listed = F.array_contains("_tags", F.col("received_tag"))
+    tag = F.when(~listed & (F.size("_tags") == 1), F.col("_tags")[0]).otherwise(F.col("received_tag"))
+    received = readings.withColumnRenamed("tag", "received_tag").withColumn("_norm", _norm(F.col("received_tag")))
+    return received.join(spellings, "_norm", "left").select(tag.alias("tag"), "ts", "value", "received_at", "received_tag")
+
+
+def operand_value_outliers(readings: DataFrame, tags: DataFrame, k: float = 3.0) -> DataFrame:
+    """Daily operand values more than `k` interquartile ranges outside the
+    quartiles of the tag's daily values.
+
+    Columns: tag, day, value, low, high, calculations (that list the operand).
+    """
+    listed = operand_items(tags.where(F.col("tag_class") == CALC_CLASS))
+    used = listed.groupBy("tag").agg(F.count_distinct("calc_tag").alias("calculations"))
+    days = daily_values(readings).where("value is not null").join(used, "tag")
+    # A window holds one tag's days, not its readings.
+    quartiles = F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).over(Window.partitionBy("tag"))
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
+    rows = days.withColumn("_q", quartiles).withColumns({"low": q1 - k * (q3 - q1), "high": q3 + k * (q3 - q1), "_slack": 1e-9 * F.greatest(F.abs(q1), F.abs(q3))})
+    outside = (F.col("value") < F.col("low") - F.col("_slack")) | (F.col("value") > F.col("high") + F.col("_slack"))
+    return rows.where(outside).select("tag", "day", "value", "low", "high", "calculations")

@@ -7,15 +7,18 @@ depend on partitioning.
 
     '+'           strict sum: NULL if any value is NULL
     'Sum'         sum with NULL read as 0 (all NULL gives 0)
-    '-'           strict v1 - v2 - ... - vn
-    'Difference'  subtraction with NULL read as 0
+    '-'           strict v1 minus the operands listed after the first place
+    'Difference'  v1 minus the other operands, with NULL read as 0
     '*'           strict product: NULL if any value is NULL, even beside 0
     'Product'     product with NULL read as 1 (all NULL gives 1)
-    '/'           v1 / (v2 * ... * vn): NULL if any value is NULL or the
-                  divisor product is 0; divided once, not step by step
+    '/'           v1 over the product of the operands listed after the first
+                  place: NULL if any value is NULL or the product is 0; divided
+                  once, not step by step
 
 v1 is the kept operand with the lowest number, even when it is NULL that
-day.  Non-finite results become NULL and -0 becomes 0.
+day.  If the operand in the first place was dropped, v1 itself is listed
+after the first place, so '-' also subtracts it and '/' also divides by it.
+Non-finite results become NULL and -0 becomes 0.
 """
 
 from __future__ import annotations
@@ -44,7 +47,8 @@ def simple_value(calc_type: Column | str, ops: Column | str = "ops") -> Column:
     t = F.lit(calc_type) if isinstance(calc_type, str) else calc_type
     zero, one = F.lit(0.0), F.lit(1.0)
     head = ops[0]["value"]
-    tail = F.filter(ops, lambda o, i: i > 0)
+    others = F.filter(ops, lambda o, i: i > 0)
+    after_first = F.filter(ops, lambda o: o["pos"] > 1)
     any_null = F.exists(ops, lambda o: o["value"].isNull())
 
     def strict(c: Column) -> Column:
@@ -53,16 +57,16 @@ def simple_value(calc_type: Column | str, ops: Column | str = "ops") -> Column:
     return (
         F.when(t == "+", strict(_fold(ops, zero, lambda a, o: a + o["value"])))
         .when(t == "Sum", _fold(ops, zero, lambda a, o: a + F.coalesce(o["value"], zero)))
-        .when(t == "-", strict(_fold(tail, head, lambda a, o: a - o["value"])))
+        .when(t == "-", strict(_fold(after_first, head, lambda a, o: a - o["value"])))
         .when(
             t == "Difference",
-            _fold(tail, F.coalesce(head, zero), lambda a, o: a - F.coalesce(o["value"], zero)),
+            _fold(others, F.coalesce(head, zero), lambda a, o: a - F.coalesce(o["value"], zero)),
         )
         .when(t == "*", strict(_fold(ops, one, lambda a, o: a * o["value"])))
         .when(t == "Product", _fold(ops, one, lambda a, o: a * F.coalesce(o["value"], one)))
         .when(
             t == "/",
-            strict(head / F.nullif(_fold(tail, one, lambda a, o: a * o["value"]), zero)),
+            strict(head / F.nullif(_fold(after_first, one, lambda a, o: a * o["value"]), zero)),
         )
     )
 

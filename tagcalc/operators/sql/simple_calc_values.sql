@@ -35,20 +35,21 @@ WITH defs AS (
          max(CASE WHEN is_head THEN value END) AS head,
          sum(CASE WHEN NOT is_head THEN value END) AS s_tail,
          product(value) AS p_all,
-         product(CASE WHEN NOT is_head THEN value END) AS p_tail,
-         count(CASE WHEN NOT is_head THEN 1 END) AS n_tail
+         sum(CASE WHEN pos > 1 THEN value END) AS s_after,
+         product(CASE WHEN pos > 1 THEN value END) AS p_after,
+         count(CASE WHEN pos > 1 THEN 1 END) AS n_after
   FROM grid GROUP BY calc_tag, calc_type, day
 ), res AS (
   SELECT calc_tag, calc_type, day,
     CASE calc_type
       WHEN '+' THEN CASE WHEN n_present = n THEN s_all END
       WHEN 'Sum' THEN coalesce(s_all, 0)
-      WHEN '-' THEN CASE WHEN n_present = n THEN head - coalesce(s_tail, 0) END
+      WHEN '-' THEN CASE WHEN n_present = n THEN head - coalesce(s_after, 0) END
       WHEN 'Difference' THEN coalesce(head, 0) - coalesce(s_tail, 0)
       WHEN '*' THEN CASE WHEN n_present = n THEN p_all END
       WHEN 'Product' THEN coalesce(p_all, 1)
       WHEN '/' THEN CASE WHEN n_present = n
-                         THEN head / nullif(CASE WHEN n_tail = 0 THEN 1 ELSE p_tail END, 0) END
+                         THEN head / nullif(CASE WHEN n_after = 0 THEN 1 ELSE p_after END, 0) END
     END AS value
   FROM agg
   WHERE calc_type IN ('+', 'Sum', '-', 'Difference', '*', 'Product', '/')

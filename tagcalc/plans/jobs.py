@@ -2,8 +2,9 @@
 
 Each job takes its input tables as DataFrames and its outputs as paths in
 shared storage, and returns the DataFrames it wrote (or a report) so that
-callers and tests can check them.  Rewrites go to a new table version
-(`tagcalc.sources.versions`); appends use the plain Parquet writer.
+callers and tests can check them.  All jobs keep results in one versioned
+table (`tagcalc.sources.versions`): a rewrite is a new version, and appended
+rows join the current one.
 """
 
 from __future__ import annotations
@@ -15,18 +16,18 @@ from tagcalc.functions.exprs import day_of
 from tagcalc.operators import catalog as cat
 from tagcalc.operators import edits, history, readings
 from tagcalc.plans import runs
+from tagcalc.session import cut_lineage
 from tagcalc.sources import landing, versions
-from tagcalc.sources.results import append_results
 from tagcalc.sources.tables import RESULTS_SCHEMA
 
 CATALOG_SCHEMA = "tag string, tag_class string, calc_type string, params string, formula string"
 
 
-def run_simple_calculations(tags: DataFrame, feed: DataFrame, results_path: str) -> DataFrame:
+def run_simple_calculations(tags: DataFrame, feed: DataFrame, results_root: str) -> DataFrame:
     """Compute every simple calculation over all history and append the
     rows, NULL results included, to the results table."""
-    rows = runs.simple_results(tags, feed)
-    append_results(rows, results_path)
+    rows = cut_lineage(runs.simple_results(tags, feed))
+    versions.append(rows, results_root)
     return rows
 
 
@@ -39,12 +40,12 @@ def load_tag_catalog(tags: DataFrame, catalog_root: str) -> tuple[DataFrame, Dat
     return spark.read.parquet(path), cat.catalog_conflicts(tags)
 
 
-def nightly_run(tags: DataFrame, feed: DataFrame, results_path: str) -> DataFrame:
+def nightly_run(tags: DataFrame, feed: DataFrame, results_root: str) -> DataFrame:
     """Validate the catalog, compute simple and formula results over all
     history, append them to the results table and return the run report:
     rows written and definitions skipped, by reason."""
     written = Observation()
-    append_results(runs.nightly_rows(tags, feed).observe(written, F.count(F.lit(1)).alias("count")), results_path)
+    versions.append(runs.nightly_rows(tags, feed).observe(written, F.count(F.lit(1)).alias("count")), results_root)
     return run_report(tags, tags.sparkSession.createDataFrame([(written.get["count"],)], "count long"))
 
 
@@ -73,7 +74,7 @@ def upsert_calc_results(history_root: str, tags: DataFrame, feed: DataFrame) ->
     a new version; rerunning with unchanged inputs gives the same rows."""
     spark = tags.sparkSession
     current = versions.read_latest(spark, history_root, RESULTS_SCHEMA)
-    merged = history.upsert_results(current, runs.simple_results(tags, feed))
+    merged = history.upsert_results(current, runs.simple_results(tags, feed)).drop("source")
     path = versions.write_next(merged, history_root)
     return spark.read.parquet(path)
 
@@ -82,24 +83,21 @@ def recompute_late_days(history_root: str, tags: DataFrame, feed: DataFrame, cut
     """Replace the stored rows of the days touched by late readings."""
     spark = tags.sparkSession
     current = versions.read_latest(spark, history_root, RESULTS_SCHEMA)
-    fresh = runs.late_day_results(tags, feed, cutoff)
+    fresh = cut_lineage(runs.late_day_results(tags, feed, cutoff))
     touched = fresh.select(F.col("calc_tag").alias("tag"), "day")
     kept = current.withColumn("day", day_of(F.col("ts"))).join(touched, ["tag", "day"], "left_anti").drop("day")
     path = versions.write_next(kept.unionByName(runs.as_results_layout(fresh)), history_root)
     return spark.read.parquet(path)
 
 
-def backfill_added_calculations(history_path: str, tags: DataFrame, feed: DataFrame) -> DataFrame:
+def backfill_added_calculations(history_root: str, tags: DataFrame, feed: DataFrame) -> DataFrame:
     """Append the history of calculations the results table lacks; a rerun
     after the append finds none and adds nothing."""
-    spark = tags.sparkSession
-    stored = spark.read.schema(RESULTS_SCHEMA).parquet(history_path)
-    rows = runs.backfill_rows(tags, feed, stored)
+    stored = versions.read_latest(tags.sparkSession, history_root, RESULTS_SCHEMA)
     # The new rows are fixed before they are appended to the table they were
     # computed against.
-    staged = versions.write_next(rows, f"{history_path.rstrip('/')}_backfill")
-    new_rows = spark.read.parquet(staged)
-    append_results(new_rows, history_path)
+    new_rows = cut_lineage(runs.backfill_rows(tags, feed, stored))
+    versions.append(new_rows, history_root)
     return new_rows
 
 
@@ -128,6 +126,20 @@ def purge_deleted_calculations(history_root: str, edit_log: DataFrame) -> DataFr
     return report
 
 
+def maintain_results_store(
+    results_root: str, catalog_root: str, tags: DataFrame, edit_log: DataFrame, feed: DataFrame
+) -> DataFrame:
+    """Nightly upkeep: write the merged catalog, then replace the results
+    store with a recompute under it, keeping stored rows of calculations that
+    no edit names.  Both are written as new versions, so a stopped job can
+    start again, and a second run gives the same store."""
+    spark = tags.sparkSession
+    merged = apply_catalog_edits(catalog_root, tags, edit_log)
+    current = versions.read_latest(spark, results_root, RESULTS_SCHEMA)
+    rows = runs.maintained_results(current, merged, edit_log, feed)
+    return spark.read.parquet(versions.write_next(rows.drop("source"), results_root))
+
+
 def apply_catalog_edits(catalog_root: str, tags: DataFrame, edit_log: DataFrame) -> DataFrame:
     """Write the catalog merged with its edit log as a new version; the edit
     log is only read, and the same edits give the same catalog."""
@@ -139,12 +151,23 @@ def apply_catalog_edits(catalog_root: str, tags: DataFrame, edit_log: DataFrame)
 def ingest_reading_files(lines: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
     """Parse landed lines, append accepted rows (tag, ts, value) to the
     readings store, write the quarantine, and return per-file counts."""
-    classified = landing.classify_lines(lines)
+    classified = cut_lineage(landing.classify_lines(lines))
     landing.quarantine(classified).write.mode("append").parquet(quarantine_path)
     landing.accepted_readings(classified).select("tag", "ts", "value").write.mode("append").parquet(readings_path)
     return landing.file_counts(classified)
 
 
+def thin_old_readings(feed: DataFrame, readings_root: str, before: str) -> DataFrame:
+    """Write the readings store with one peak per tag and day before a date as
+    a new version; the store it was read from stays until that is complete."""
+    return feed.sparkSession.read.parquet(versions.write_next(readings.thin_old_readings(feed, before), readings_root))
+
+
+def repair_reading_tags(feed: DataFrame, tags: DataFrame, readings_root: str) -> DataFrame:
+    """Write the readings store with misspelt tags repaired as a new version."""
+    return feed.sparkSession.read.parquet(versions.write_next(readings.repair_reading_tags(feed, tags), readings_root))
+
+
 def dedupe_readings(feed: DataFrame, clean_root: str) -> DataFrame:
     """Write the clean readings table as a new version."""
     path = versions.write_next(readings.dedupe_readings(feed), clean_root)

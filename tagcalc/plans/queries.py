@@ -1,8 +1,7 @@
 """One function per query, each taking (spark, tables_dir).
 
 `tables_dir` holds the historian's tables as `<name>.parquet`.  Every
-function builds a lazy DataFrame over the whole tables; nothing is
-collected.  Parameterised queries take their parameters as keyword
+function builds a DataFrame over the whole tables.  Parameterised queries take their parameters as keyword
 arguments after the two positional ones.
 """
 
@@ -363,9 +362,44 @@ def recompute_edited_calculations(spark: SparkSession, d: str, since: str) -> Da
     return runs.edited_results(_tags(spark, d), _t(spark, d, "catalog_edits"), _readings(spark, d), since)
 
 
+def maintain_results_store(spark: SparkSession, d: str) -> DataFrame:
+    """The results store after nightly upkeep under the merged catalog."""
+    edit_log = _t(spark, d, "catalog_edits")
+    merged = edits.apply_catalog_edits(_tags(spark, d), edit_log)
+    return runs.maintained_results(history.results_in_force(_t(spark, d, "result_log")), merged, edit_log, _readings(spark, d))
+
+
+def calculations_by_dated_definition(spark: SparkSession, d: str) -> DataFrame:
+    return runs.dated_results(_tags(spark, d), _t(spark, d, "catalog_edits"), _readings(spark, d))
+
+
+def preview_catalog_edits(spark: SparkSession, d: str) -> DataFrame:
+    return runs.edit_effects(_tags(spark, d), _t(spark, d, "catalog_edits"), _readings(spark, d))
+
+
+def thin_old_readings(spark: SparkSession, d: str, before: str) -> DataFrame:
+    return readings.thin_old_readings(_readings(spark, d), before)
+
+
+def repair_reading_tags(spark: SparkSession, d: str) -> DataFrame:
+    return readings.repair_reading_tags(_readings(spark, d), _tags(spark, d))
+
+
+def operand_value_outliers(spark: SparkSession, d: str, k: float = 3.0) -> DataFrame:
+    return readings.operand_value_outliers(_readings(spark, d), _tags(spark, d), k)
+
+
 # ------------------------------------------------------------- reports
 
 
+def monthly_calc_report(spark: SparkSession, d: str) -> DataFrame:
+    return history.monthly_report(_t(spark, d, "result_log"))
+
+
+def calc_results_by_run(spark: SparkSession, d: str, run_id: int | None = None) -> DataFrame:
+    return history.results_by_run(_t(spark, d, "result_log"), run_id)
+
+
 def nightly_run_report(spark: SparkSession, d: str) -> DataFrame:
     """Rows a nightly run writes and definitions it skips, by reason."""
     from tagcalc.plans.jobs import run_report

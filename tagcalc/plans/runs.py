@@ -1,15 +1,15 @@
 """Calculation runs: what a run computes and how results are combined.
 
-These build the rows a run writes; `tagcalc.sources.results` writes them.
+These build the rows a run writes; `tagcalc.plans.jobs` writes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcalc.functions.exprs import day_of, midnight
-from tagcalc.operators import edits, formula, simple
+from tagcalc.operators import edits, formula, history, simple
 from tagcalc.operators.align import calc_days
 from tagcalc.operators.catalog import calc_operands, formula_definitions, simple_definitions
 from tagcalc.operators.daily import daily_values
@@ -49,9 +49,9 @@ def nightly_rows(tags: DataFrame, readings: DataFrame) -> DataFrame:
     return simple.as_sink_rows(s.unionByName(f))
 
 
-def backfill_rows(tags: DataFrame, readings: DataFrame, history: DataFrame) -> DataFrame:
+def backfill_rows(tags: DataFrame, readings: DataFrame, results: DataFrame) -> DataFrame:
     """Results of simple definitions whose tag has no stored row at all."""
-    stored = history.select("tag").distinct()
+    stored = results.select("tag").distinct()
     new_tags = tags.join(stored, "tag", "left_anti")
     return simple_results(new_tags, readings)
 
@@ -93,6 +93,57 @@ def edited_results(tags: DataFrame, edit_log: DataFrame, readings: DataFrame, si
     return simple_results(merged.join(edited, "tag", "left_semi"), readings)
 
 
+def maintained_results(stored: DataFrame, merged: DataFrame, edit_log: DataFrame, readings: DataFrame) -> DataFrame:
+    """The results store after a recompute under the `merged` catalog: new
+    results win; of the other stored rows (tag, ts, value), those of tags that
+    an edit names are gone.
+
+    Columns: tag, ts, value, source ('new' or 'kept').
+    """
+    kept = stored.join(edit_log.select("tag").distinct(), "tag", "left_anti")
+    return history.upsert_results(kept, nightly_rows(merged, readings))
+
+
+def edit_effects(tags: DataFrame, edit_log: DataFrame, readings: DataFrame) -> DataFrame:
+    """Results that differ between the catalog and the catalog merged with its
+    edit log.  Only tags that an edit names can differ, so only those are
+    computed.
+
+    Columns: tag, ts, change ('added', 'removed', 'changed'), old_value,
+    new_value.
+    """
+    edited = edit_log.select("tag").distinct()
+    merged = edits.apply_catalog_edits(tags, edit_log).drop("last_edit_id")
+    old = nightly_rows(tags.join(edited, "tag", "left_semi"), readings).select("tag", "ts", F.col("value").alias("old_value"), F.lit(True).alias("_old"))
+    new = nightly_rows(merged.join(edited, "tag", "left_semi"), readings).select("tag", "ts", F.col("value").alias("new_value"), F.lit(True).alias("_new"))
+    a, b = F.col("old_value"), F.col("new_value")
+    differs = (a.isNull() != b.isNull()) | F.coalesce(F.abs(a - b) > 1e-9 * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)), F.lit(False))
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(differs, "changed")
+    return old.join(new, ["tag", "ts"], "full_outer").select("tag", "ts", change.alias("change"), "old_value", "new_value").where("change is not null")
+
+
+def dated_results(tags: DataFrame, edit_log: DataFrame, readings: DataFrame) -> DataFrame:
+    """Simple results in which every day uses the definitions in force at its
+    end.  Each definition that a tag ever had is computed as a calculation of
+    its own and gives the days from its edit to the next one.
+
+    Columns: tag, ts, value, edit_id (the edit that set the definition, NULL
+    before a tag's first edit).
+    """
+    by_day = Window.partitionBy("tag").orderBy("since")
+    last = F.max_by(F.struct("edit_id", F.lower("op").alias("op"), *edits.EDIT_DEFINITION), F.struct("edited_at", "edit_id"))
+    edited = edit_log.groupBy("tag", day_of(F.col("edited_at")).alias("since")).agg(last.alias("e")).withColumn("until", F.lead("since").over(by_day))
+    first = edited.groupBy("tag").agg(F.min("since").alias("until"))
+    definitions = edited.where(F.col("e.op").isin("insert", "update")).select("tag", "since", "until", "e.edit_id", *[f"e.{c}" for c in edits.EDIT_DEFINITION])
+    original = tags.join(first, "tag", "left").select("tag", F.lit(None).cast("date").alias("since"), "until", F.lit(None).cast("bigint").alias("edit_id"), *edits.EDIT_DEFINITION)
+    # A name for each definition: its edit, then the tag.
+    named = original.unionByName(definitions).withColumn("name", F.concat(F.coalesce(F.col("edit_id").cast("string"), F.lit("")), F.lit(":"), "tag"))
+    spans = named.select(F.col("name").alias("calc_tag"), "tag", "since", "until", "edit_id").distinct()
+    results = simple.simple_calcs(named.select(F.col("name").alias("tag"), *edits.EDIT_DEFINITION), readings)
+    in_force = (F.col("since").isNull() | (F.col("day") >= F.col("since"))) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    return results.join(spans, "calc_tag").where(in_force).select("tag", midnight(F.col("day")).alias("ts"), "value", "edit_id")
+
+
 def _changed_calcs(prev: DataFrame, cur: DataFrame) -> DataFrame:
     """calc_tag of every calculation whose rows differ between two passes
     (a day added, dropped or with another value).  Keys are unique on both

@@ -17,6 +17,7 @@ SCHEMAS = {
         "edit_id bigint, tag string, op string, tag_class string, calc_type string, "
         "params string, formula string, edited_at timestamp_ntz, editor string"
     ),
+    "result_log": "write_id bigint, run_id bigint, tag string, ts timestamp_ntz, value double, written_at timestamp_ntz",
 }
 
 # Layout of a results table: a calc tag, the midnight of its day, the value.

@@ -63,9 +63,12 @@ def test_no_negative_zero(spark):
         ("/", "A", 10, 6),
         ("+", " A , ,B,", 14, 7),
         ("+", "A,GHOST", 10, 6),
-        ("-", "GHOST,A,B", 6, 7),
-        ("/", "GHOST,A,B", 2.5, 7),
-        ("-", ",A,B", 6, 7),
+        ("-", "GHOST,A,B", -4, 7),
+        ("/", "GHOST,A,B", 0.25, 7),
+        ("-", ",A,B", -4, 7),
+        ("-", "GHOST,A", 0, 6),
+        ("/", "GHOST,A", 1, 6),
+        ("Difference", "GHOST,A,B", 6, 7),
         ("+", "A,A", 10, 6),
         ("-", "A,A", 10, 6),
         ("Avg", "A,B", None, 0),
