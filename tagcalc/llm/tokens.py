@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 #: How byte-level BPE splits text before merging; possessive, so no character is tried twice.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: What SPLIT takes for white space.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: SPLIT steps back through a run of white space before another character, which fails beyond a million.
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(f"[{SPACE}](?<![{SPACE}]{{2}})[{SPACE}]{{{LONG_RUN - 1},}}")
 
 
 def _letters() -> dict[str, int]:
@@ -17,6 +24,18 @@ def _letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def cut_long_spaces(text: str) -> Iterator[str]:
+    """Parts of a text without a long run of white space before another
+    character.  The cuts are before the last character of such runs, where
+    SPLIT cuts as well, so the parts have the same ids as the whole."""
+    start = 0
+    for run in LONG_SPACE.finditer(text) if len(text) > LONG_RUN else ():
+        if run.end() < len(text):
+            yield text[start : run.end() - 1]
+            start = run.end() - 1
+    yield text[start:]
+
+
 @lru_cache(maxsize=2)
 def load_encoder(path: str):
     """A function from text to its ids as little-endian unsigned 32-bit
@@ -31,7 +50,7 @@ def load_encoder(path: str):
     vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
     encode = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: array("I", encode(text)).tobytes()
+    return lambda text: b"".join(array("I", encode(part)).tobytes() for part in cut_long_spaces(text))
 
 
 def id_width(path: str, *others: int) -> int:

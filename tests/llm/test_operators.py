@@ -14,6 +14,7 @@ import pytest
 from tagcalc.llm import exact_dedup, extraction, language, mixing, near_dedup, nearest, packing, passages, queries, sharding, token_files
 from tagcalc.llm.perfect_hash import PerfectHash
 from tagcalc.llm.spread import drop_matching
+from tagcalc.llm.tokens import load_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, score int"
@@ -76,6 +77,11 @@ def encode():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+@pytest.mark.parametrize("text", [" " * 1_200_000 + "x", "a" + "\n" * 1_100_000 + " b " + "\u3000 " * 600_000 + "\x1c" + " " * 150_000, "\t" * 100_000 + "1" + " " * 99_999 + "!"], ids=["spaces", "several kinds", "about the limit"])
+def test_ids_of_long_white_space(encode, text):
+    assert np.frombuffer(load_encoder(queries.tokenizer_file())(text), "<u4").tolist() == encode(text)[:-1]
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64))
     again = PerfectHash.from_arrays(PerfectHash.build(keys).to_arrays())
