@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,30 @@ def source_targets(documents: DataFrame, weights: Sequence[float], share: float,
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def take_in_order(rows: DataFrame) -> DataFrame:
+    """Add `drawn`: whether a document is taken when those of its source are
+    gone through by `rank`, each taken if it fits into what is left of `wanted`.
+
+    A round takes all documents up to the first that does not fit.  What is
+    left then only shrinks, so documents above it are settled, and the next
+    round goes on with the others.  Documents are ranked by chance, so what is
+    left about halves each time, and few rounds are needed."""
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    settled, rest = [], rows.withColumn("left", F.col("wanted"))
+    count = rest.count()
+    while count or not settled:
+        fits = (F.col("size") > 0) & (F.col("size") <= F.col("left"))
+        ranked = running_total(rest, "source", F.col("rank"), ["doc_id", "size"], buckets_for(count), F.when(fits, F.col("size")).otherwise(0), "before")
+        ranked = cut_lineage(ranked.withColumn("drawn", fits & (F.col("before") + F.col("size") <= F.col("left"))).drop("before"))
+        left = ranked.groupBy(F.col("source").alias("_source")).agg((F.max("left") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("_left"))
+        ranked = ranked.join(F.broadcast(left), same).withColumn("left", F.col("_left")).drop("_source", "_left")
+        again = ~F.col("drawn") & (F.col("size") > 0) & (F.col("size") <= F.col("left"))
+        settled.append(ranked.where(~again))
+        rest = cut_lineage(ranked.where(again))
+        count = rest.count()
+    return cut_lineage(reduce(DataFrame.unionAll, settled))
+
+
 def mix(documents: DataFrame, weights: Sequence[float], share: float, most: float, preference: Column | float = 1.0) -> DataFrame:
     """How often to take each document: doc_id, source, size, source_size,
     target, copies.
@@ -51,8 +76,8 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float, most: floa
     A source that needs more words than it has first takes every document a
     whole number of times.  The rest is a Pareto order sample: documents are
     ranked by their random odds over the odds of their inclusion, which follow
-    `preference` (above 0, about 1), and taken in that order while they fit.
-    The last place goes to the document whose size comes nearest to what is
+    `preference` (above 0, about 1), and taken in that order; one that has more
+    words than are still missing is passed over.  The last place goes to the document whose size comes nearest to what is
     missing.  The draw depends on doc_id only, so reruns agree.  A null text
     has no words and is taken as often as its source's documents are for
     certain; repeated rows count as one document each."""
@@ -72,8 +97,7 @@ def mix(documents: DataFrame, weights: Sequence[float], share: float, most: floa
     draw = uniform("doc_id")
     # A factor common to a source leaves its order as it is and spreads the ranks evenly over (0, 1).
     rank = odds(draw) / odds(inclusion(F.col("part") * F.col("preference"))) * odds(inclusion(F.col("part")))
-    ranked = running_total(rows, "source", rank / (1 + rank), ["doc_id", "size"], buckets_for(sizes.count()), F.col("size"), "before")
-    ranked = cut_lineage(ranked.withColumn("drawn", F.col("before") + F.col("size") <= F.col("wanted")))
+    ranked = take_in_order(rows.withColumn("rank", rank / (1 + rank)))
 
     missing = ranked.groupBy(F.col("source").alias("_source")).agg((F.max("wanted") - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("missing"))
     off = F.abs(F.col("size") - F.col("missing"))

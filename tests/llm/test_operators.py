@@ -13,7 +13,7 @@ import pytest
 
 from tagcalc.llm import exact_dedup, extraction, language, mixing, near_dedup, nearest, packing, passages, queries, sharding, token_files
 from tagcalc.llm.perfect_hash import PerfectHash
-from tagcalc.llm.spread import drop_matching
+from tagcalc.llm.spread import drop_matching, uniform
 from tagcalc.llm.tokens import load_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -158,6 +158,26 @@ def test_mix_prefers_what_it_is_told_to(spark):
     docs = spark.range(4000).selectExpr("id as doc_id", "'w w w' as text", "'s' as source")
     from pyspark.sql import functions as F
 
+def test_mix_passes_over_documents_that_do_not_fit(spark):
+    """Sources of many short documents and one with a third of all words,
+    each against going through its documents one by one."""
+    rows = [(1000 * s + i, "w " * (2_000 if i == 0 else 1 + i * 7 % 19), f"s{s:02}") for s in range(20) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = {r["doc_id"]: r["u"] for r in docs.select("doc_id", uniform("doc_id").alias("u")).collect()}
+    sources = defaultdict(list)
+    for r in mixing.mix(docs, [1], 0.5, 1).collect():
+        sources[r["source"]].append(r)
+    for found in sources.values():
+        left, taken = found[0]["target"], set()
+        for r in sorted(found, key=lambda r: order[r["doc_id"]]):
+            if r["size"] <= left:
+                left -= r["size"]
+                taken.add(r["doc_id"])
+        chosen = {r["doc_id"] for r in found if r["copies"]}
+        assert taken <= chosen and len(chosen - taken) <= 1
+        assert abs(sum(r["size"] * r["copies"] for r in found) - found[0]["target"]) <= 1
+
+
     rows = mixing.mix(docs, [1], 0.3, 1, F.when(F.col("doc_id") % 2 == 0, 1.6).otherwise(0.4)).where("copies > 0").collect()
     assert sum(r["copies"] for r in rows) == 1200
     assert sum(r["doc_id"] % 2 == 0 for r in rows) > 850
