@@ -42,15 +42,28 @@ def load_encoder(path: str):
     integers, for a byte-level BPE file of the `tokenizers` library whose ids
     follow the order of its merges.  `tokenizers` reads the file; the merging
     runs in `tiktoken`, which gives the same ids several times faster.
-    Special tokens written in a text are ordinary text."""
+    An added token of the file, such as an end mark, that is written in a text
+    gets its own id."""
     import tiktoken
     from tokenizers import Tokenizer
 
+    tokenizer = Tokenizer.from_file(path)
+    added = {token.content: (i, token) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    if any(token.lstrip or token.rstrip or token.single_word for _, token in added.values()):  # these depend on the text around them
+        return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     letters = _letters()
-    vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=False)
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
     encode = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda text: b"".join(array("I", encode(part)).tobytes() for part in cut_long_spaces(text))
+    ids_of = {content: array("I", [i]).tobytes() for content, (i, _) in added.items()}
+    marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
+
+    def ids(text: str) -> bytes:
+        parts = marks.split(text) if marks else [text]
+        return b"".join(ids_of.get(part) or b"".join(array("I", encode(p)).tobytes() for p in cut_long_spaces(part)) for part in parts)
+
+    return ids
 
 
 def id_width(path: str, *others: int) -> int:

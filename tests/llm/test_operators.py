@@ -73,7 +73,6 @@ def encode():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(queries.tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -83,6 +82,11 @@ def test_ids_of_long_white_space(encode, text):
 
 
 def test_perfect_hash_is_minimal():
+@pytest.mark.parametrize("text", ["<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext|", " " * 1_100_000 + "<|endoftext|>" + " " * 1_100_000 + "x"], ids=["alone", "several", "cut short", "in white space"])
+def test_ids_of_end_marks_in_texts(encode, text):
+    assert np.frombuffer(load_encoder(queries.tokenizer_file())(text), "<u4").tolist() == encode(text)[:-1]
+
+
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64))
     again = PerfectHash.from_arrays(PerfectHash.build(keys).to_arrays())
     assert sorted(again.number(keys)) == list(range(len(keys)))
