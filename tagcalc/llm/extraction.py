@@ -24,8 +24,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tagcalc.llm.spread import map_texts
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rt s samp small span strike strong sub sup time tt u var wbr br img".split())
+INLINE |= set("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("script style template noscript title iframe svg math object canvas head textarea select".split())
+UNSEEN = set("script style template noscript title iframe svg object canvas textarea select".split())
+#: Any other element ends the head, whose end tag may be left out.
+HEAD = set("head html base basefont bgsound link meta title noscript noframes style script template".split())
 #: A start tag ends these open elements, whose end tags may be left out.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,12 +51,15 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, tuple[str, ...], bool]] = []
         self.parts: list[str] = []
         self.linked = self.unseen = 0
-        self.in_link = False
+        self.in_link = self.in_head = False
         self.feed(page)
         self.close()
         self.end_block()
 
     def handle_starttag(self, tag, attributes):
+        if self.in_head and (tag == "body" or tag not in HEAD and not self.unseen):
+            self.handle_endtag("head")
+        self.in_head = self.in_head or tag == "head"
         if tag in UNSEEN:
             self.unseen += tag not in EMPTY
         if tag in INLINE:
@@ -76,6 +82,8 @@ class Blocks(HTMLParser):
             self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag):
+        if tag == "head" and self.in_head:
+            self.in_head, self.unseen = False, 0
         if tag in UNSEEN:
             self.unseen = max(0, self.unseen - 1)
         if tag in INLINE:
@@ -88,6 +96,8 @@ class Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.in_head and not self.unseen and data.strip():
+            self.handle_endtag("head")
         if not self.unseen:
             self.parts.append(data)
             self.linked += len(data) * self.in_link

@@ -225,6 +225,20 @@ def test_extraction_reads_broken_markup(spark):
     assert texts[1] == "On & off\nOne bold word more and more of it.\nTwo < three, and so it goes on."
     assert texts[2] == texts[3] == ""
 
+def test_extraction_reads_pages_that_leave_out_the_end_of_the_head():
+    rest = "<article><h1>On</h1><p>One more of it, and so it goes on.</p></article>"
+    texts = lambda page: [b.text for b in extraction.Blocks(page).found]
+    want = ["On", "One more of it, and so it goes on."]
+    for head in ("<title>T</title>", "<title>T</title><body>", "<noscript><img src=x></noscript><title>T</title></head><body>", "<noscript><p>no<body>", "<meta charset=x>\n<style>p {}</style>\n"):
+        assert texts(f"<html><head>{head}{rest}") == want, head
+    assert texts("<head><title>T</title>Words <b>first</b><p>then") == ["Words first", "then"]
+
+
+def test_extraction_keeps_formulas():
+    page = "<article><p>So <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math> holds.</p></article>"
+    assert [b.text for b in extraction.Blocks(page).found] == ["So x=2 holds."]
+
+
 
 def fold(text):
     return (text or "").translate({c: c + 32 for c in range(65, 91)})
