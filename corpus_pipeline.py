@@ -16,8 +16,12 @@ from tagcalc.session import cut_lineage
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set every document's language; documents without any letters go."""
-    found = docs.withColumn("found", language.language_of("text", language.learn_words(docs)))
+    """Set every document's language; documents without any letters go.  If no
+    document has a language to learn from, the others stay as they are."""
+    references = language.learn_words(docs)
+    if not references:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found", language.language_of("text", references))
     return found.where(F.col("found.lang") != language.UNDETERMINED).withColumn("lang", F.col("found.lang")).select(docs.columns)
 
 

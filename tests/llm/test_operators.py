@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagcalc.llm import exact_dedup, extraction, language, mixing, near_dedup, nearest, packing, passages, queries, sharding, token_files
 from tagcalc.llm.perfect_hash import PerfectHash
@@ -81,12 +82,12 @@ def test_ids_of_long_white_space(encode, text):
     assert np.frombuffer(load_encoder(queries.tokenizer_file())(text), "<u4").tolist() == encode(text)[:-1]
 
 
-def test_perfect_hash_is_minimal():
 @pytest.mark.parametrize("text", ["<|endoftext|>", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "<|endoftext|", " " * 1_100_000 + "<|endoftext|>" + " " * 1_100_000 + "x"], ids=["alone", "several", "cut short", "in white space"])
 def test_ids_of_end_marks_in_texts(encode, text):
     assert np.frombuffer(load_encoder(queries.tokenizer_file())(text), "<u4").tolist() == encode(text)[:-1]
 
 
+def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 2**63, 5000, dtype=np.uint64))
     again = PerfectHash.from_arrays(PerfectHash.build(keys).to_arrays())
     assert sorted(again.number(keys)) == list(range(len(keys)))
@@ -158,10 +159,6 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mix(empty, [5, 2, 1], 1.5, 2).count() == 0
 
 
-def test_mix_prefers_what_it_is_told_to(spark):
-    docs = spark.range(4000).selectExpr("id as doc_id", "'w w w' as text", "'s' as source")
-    from pyspark.sql import functions as F
-
 def test_mix_passes_over_documents_that_do_not_fit(spark):
     """Sources of many short documents and one with a third of all words,
     each against going through its documents one by one."""
@@ -182,6 +179,8 @@ def test_mix_passes_over_documents_that_do_not_fit(spark):
         assert abs(sum(r["size"] * r["copies"] for r in found) - found[0]["target"]) <= 1
 
 
+def test_mix_prefers_what_it_is_told_to(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "'w w w' as text", "'s' as source")
     rows = mixing.mix(docs, [1], 0.3, 1, F.when(F.col("doc_id") % 2 == 0, 1.6).otherwise(0.4)).where("copies > 0").collect()
     assert sum(r["copies"] for r in rows) == 1200
     assert sum(r["doc_id"] % 2 == 0 for r in rows) > 850
@@ -225,6 +224,7 @@ def test_extraction_reads_broken_markup(spark):
     assert texts[1] == "On & off\nOne bold word more and more of it.\nTwo < three, and so it goes on."
     assert texts[2] == texts[3] == ""
 
+
 def test_extraction_reads_pages_that_leave_out_the_end_of_the_head():
     rest = "<article><h1>On</h1><p>One more of it, and so it goes on.</p></article>"
     texts = lambda page: [b.text for b in extraction.Blocks(page).found]
@@ -239,7 +239,6 @@ def test_extraction_keeps_formulas():
     assert [b.text for b in extraction.Blocks(page).found] == ["So x=2 holds."]
 
 
-
 def fold(text):
     return (text or "").translate({c: c + 32 for c in range(65, 91)})
 
@@ -371,3 +370,10 @@ def test_pipeline_passes_on_what_it_keeps(spark, docs, scratch_dir):
         assert left <= seen and left, name
         seen = left
     assert os.path.exists(scratch_dir)
+
+
+def test_pipeline_keeps_documents_without_known_languages(spark, docs, scratch_dir):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    kept = by_id(pipeline.identify_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), scratch_dir))
+    assert set(kept) == {r[0] for r in ROWS if any(c.isalpha() for c in r[1] or "")}
+    assert all(r["lang"] is None for r in kept.values())
