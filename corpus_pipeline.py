@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcalc.llm import exact_dedup, language, mixing, near_dedup
-from tagcalc.llm.queries import pack_table
+from tagcalc.llm import exact_dedup, language, mixing, near_dedup, packing
+from tagcalc.llm.queries import END_ID, SEQUENCE, tokenizer_file
 from tagcalc.llm.spread import drop_matching, read
 from tagcalc.session import cut_lineage
 
@@ -45,8 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Give every piece of a document its place in a sequence of 1024 tokens."""
-    return pack_table(docs)
+    """Pack the token ids of all documents into sequences of 1024: a row per
+    piece of a document, with its `token_ids` and its place."""
+    return packing.pack(cut_lineage(packing.cut_documents(docs, tokenizer_file(), END_ID, SEQUENCE)), SEQUENCE)
 
 
 STAGES = [

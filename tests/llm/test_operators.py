@@ -372,6 +372,15 @@ def test_pipeline_passes_on_what_it_keeps(spark, docs, scratch_dir):
     assert os.path.exists(scratch_dir)
 
 
+def test_pipeline_ends_in_token_ids(spark, docs, scratch_dir, encode):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    parts = defaultdict(dict)
+    for r in pipeline.pack_sequences(spark, docs, scratch_dir).collect():
+        parts[r["doc_id"]][r["piece"]] = r["token_ids"]
+    for doc_id, text, *_ in ROWS:
+        assert np.frombuffer(b"".join(ids for _, ids in sorted(parts[doc_id].items())), "<u4").tolist() == encode(text)
+
+
 def test_pipeline_keeps_documents_without_known_languages(spark, docs, scratch_dir):
     pipeline = pytest.importorskip("corpus_pipeline")
     kept = by_id(pipeline.identify_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), scratch_dir))
