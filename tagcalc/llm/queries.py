@@ -9,13 +9,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcalc.llm import exact_dedup, extraction, language, mixing, near_dedup, nearest, packing, passages, sharding, token_files
+from tagcalc.llm import exact_dedup, extraction, language, mixing, near_dedup, nearest, packing, passages, sharding, token_counts, token_files
 from tagcalc.llm.spread import read
 from tagcalc.session import cut_lineage, new_folder
 
 SHARDS = 16
 END_ID = 2
 SEQUENCE = 1024
+MOST_TOKENS = 512
 EMPTY_SHA256 = "sha2('', 256)"
 
 
@@ -108,3 +109,9 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("copy"), F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(F.col("copy"), F.expr(EMPTY_SHA256)).otherwise(F.coalesce("kept_sha256", F.lower(F.hex("digest")))).alias("kept_sha256"),
     )
+
+
+def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    found = token_counts.count_tokens(read(spark, tables_dir, "documents"), tokenizer_file())
+    return found.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)

@@ -211,8 +211,9 @@ def _near_in_block(table: pa.Table) -> pa.Table:
     left, right = [], []
     for leaf_a, leaf_b in _pairs_within_budget(a, b):
         for i, j in _members(a, leaf_a, b, leaf_b):
-            # One edit leaves the first or the last letter of a word as it is.
-            near = np.flatnonzero((a.letters[i, 0] == b.letters[j, 0]) | (a.letters[i, a.sizes[i] - 1] == b.letters[j, b.sizes[j] - 1]))
+            # One edit leaves the first or the last letter of a word as it is, unless it has only one.
+            first, last = a.letters[i, 0] == b.letters[j, 0], a.letters[i, a.sizes[i] - 1] == b.letters[j, b.sizes[j] - 1]
+            near = np.flatnonzero(first | last | (a.sizes[i] + b.sizes[j] == 2))
             i, j = i[near], j[near]
             near = _one_edit_apart(a, i, b, j)
             left.append(i[near])

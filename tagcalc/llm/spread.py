@@ -24,7 +24,9 @@ def limit_batches(spark: SparkSession) -> None:
     session: rows hold whole texts, and Spark's default of 10,000 of them can
     take a large part of an executor's memory."""
     rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(rows, str(min(ROWS_PER_BATCH, int(spark.conf.get(rows)))))
+    now = int(spark.conf.get(rows))
+    if not 0 < now <= ROWS_PER_BATCH:  # 0 sends all rows at once
+        spark.conf.set(rows, str(ROWS_PER_BATCH))
 
 
 def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:

@@ -10,55 +10,72 @@ them up, and only the other pre-tokens are merged.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tagcalc.llm.spread import map_texts
+from tagcalc.llm.tokens import byte_letters
 
+#: How byte-level BPE cuts a text into pre-tokens.
+PRE_TOKEN = regex.compile(r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Characters of a text that are cut into pre-tokens at a time.
 PART = 1 << 20
 #: Merged pre-tokens that a task remembers, and the longest one.
 REMEMBERED, LONGEST = 200_000, 64
-#: A character, and the space after it, where another follows: pre-tokens never go on across its end.
+#: A character before a space that another one follows: no pre-token goes on across its end.
 WORD_END = re.compile(r"[^\s](?= [^\s])")
 
 
 def whole_tokens(path: str) -> list[str]:
-    """The strings of a vocabulary that encode alone as one token, in the
-    byte letters of the file."""
+    """The texts that encode alone as one token: every string of the vocabulary
+    is tried."""
     tokenizer = Tokenizer.from_file(path)
-    return sorted(t for t in tokenizer.get_vocab(with_added_tokens=False) if len(tokenizer.model.tokenize(t)) == 1)
+    letters = byte_letters()
+    found = []
+    for token in tokenizer.get_vocab(with_added_tokens=False):
+        try:
+            text = bytes(letters[c] for c in token).decode()
+        except (KeyError, UnicodeDecodeError):  # part of a character, never a pre-token
+            continue
+        if len(tokenizer.model.tokenize(token)) == 1:
+            found.append(text)
+    return sorted(found)
+
+
+def settled(text: str) -> bool:
+    """Whether all characters have long been in Unicode.  Libraries of
+    different age disagree on whether new ones are letters."""
+    return text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text))
 
 
 class TokenCounter:
-    """Counts the tokens of texts as the tokenizer file does, given the strings
-    that are `whole` tokens.  Added tokens written in a text, such as an end
-    mark, count as one each, which is the library's default."""
+    """Counts the tokens of texts as the tokenizer file does, given the texts
+    that are `whole` tokens.  The library itself encodes texts with an added
+    token, such as an end mark, written in them and texts with characters new
+    to Unicode; so it does all texts if the file is not plain byte-level BPE."""
 
     def __init__(self, path: str, whole: list[str]):
         self.tokenizer = Tokenizer.from_file(path)
         self.whole = frozenset(whole)
         self.merged: dict[str, int] = {}
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        self.marks = re.compile("|".join(re.escape(t.content) for t in sorted(added, key=lambda t: -len(t.content)))) if added else None
-        # Marks that take in what is around them, and normalised text, are left to the library.
-        self.plain = self.tokenizer.normalizer is None and not any(t.lstrip or t.rstrip or t.single_word for t in added)
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        cut = self.tokenizer.pre_tokenizer
+        self.plain = self.tokenizer.normalizer is None and isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space
 
     def count(self, text: str) -> int:
-        if not self.plain:
+        if not self.plain or any(mark in text for mark in self.marks) or not settled(text):
             return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        found = list(self.marks.finditer(text)) if self.marks else []
-        bounds = [0, *(b for m in found for b in m.span()), len(text)]
-        return len(found) + sum(self._count_plain(text[a:b]) for a, b in zip(bounds[::2], bounds[1::2]))
-
-    def _count_plain(self, text: str) -> int:
         total = 0
         for part in parts(text):
-            pieces = [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
+            pieces = PRE_TOKEN.findall(part)
             rest = [piece for piece in pieces if piece not in self.whole]
             total += len(pieces) - len(rest) + sum(map(self._merge, rest))
         return total
@@ -66,7 +83,7 @@ class TokenCounter:
     def _merge(self, piece: str) -> int:
         n = self.merged.get(piece)
         if n is None:
-            n = len(self.tokenizer.model.tokenize(piece))
+            n = len(self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters)))
             if len(piece) <= LONGEST:
                 if len(self.merged) >= REMEMBERED:
                     self.merged.clear()

@@ -16,7 +16,7 @@ LONG_RUN = 100_000
 LONG_SPACE = re.compile(f"[{SPACE}](?<![{SPACE}]{{2}})[{SPACE}]{{{LONG_RUN - 1},}}")
 
 
-def _letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary:
     printable bytes stand for themselves, the others for U+0100 onwards."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -52,7 +52,7 @@ def load_encoder(path: str):
     if any(token.lstrip or token.rstrip or token.single_word for _, token in added.values()):  # these depend on the text around them
         return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    letters = _letters()
+    letters = byte_letters()
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
     encode = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
