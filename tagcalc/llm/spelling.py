@@ -74,8 +74,8 @@ def _cell(counts: list[Column]) -> Column:
 
 def _blocks(words: DataFrame) -> DataFrame:
     """Words as residents of their own cell and visitors of the cells that one
-    edit reaches: cell, block, visiting, own (whether the cell is the word's
-    own), word, n.  Every visitor meets every resident of a cell in one block."""
+    edit reaches: block, visiting, own (whether the cell is the word's own),
+    word, n.  Every visitor meets every resident of a cell in one block."""
     length = F.length("word")
     counts = [length - F.length(F.translate("word", letters, "")) for letters in COARSE]
     homes = words.select("word", "n", F.lit(True).alias("own"), _cell([length, *counts]).alias("cell"))
@@ -86,14 +86,15 @@ def _blocks(words: DataFrame) -> DataFrame:
     blocks = F.ceil(F.sum(length) / BLOCK_LETTERS).cast("int")
     inside = cut_lineage(homes.groupBy("cell").agg(blocks.alias("home_blocks")))
     outside = cut_lineage(visits.groupBy("cell").agg(blocks.alias("visit_blocks")))
-    sizes = inside.join(outside, "cell")
+    sizes = cut_lineage(inside.join(outside, "cell"))  # written, so that Spark can broadcast it or split a cell's rows
 
     def spread(rows: DataFrame, mine: str, theirs: str, visiting: bool) -> DataFrame:
         own_block = F.pmod(F.xxhash64("word"), F.col(mine)).cast("int")
         each = F.explode(F.sequence(F.lit(0), F.col(theirs) - 1))
         rows = rows.join(sizes, "cell").select("cell", own_block.alias("_mine"), each.alias("_theirs"), F.lit(visiting).alias("visiting"), "own", "word", "n")
         first, second = ("_theirs", "_mine") if visiting else ("_mine", "_theirs")
-        return rows.select("cell", F.struct(F.col(first).alias("home"), F.col(second).alias("visit")).alias("block"), "visiting", "own", "word", "n")
+        # The cell is part of the key, not a key of its own: the join's partitions by cell would do for that, and keep a cell's blocks together.
+        return rows.select(F.struct("cell", F.col(first).alias("home"), F.col(second).alias("visit")).alias("block"), "visiting", "own", "word", "n")
 
     return spread(homes, "home_blocks", "visit_blocks", False).unionByName(spread(visits, "visit_blocks", "home_blocks", True))
 
@@ -245,7 +246,7 @@ def near_words(words: DataFrame) -> DataFrame:
     inserted, deleted or replaced character, in both directions: word, near,
     near_n."""
     blocks = _blocks(words)
-    return blocks.groupBy("cell", "block").applyInArrow(_near_in_block, "word string, near string, near_n long")
+    return blocks.groupBy("block").applyInArrow(_near_in_block, "word string, near string, near_n long")
 
 
 def group_variants(words: DataFrame) -> DataFrame:
