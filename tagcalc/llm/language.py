@@ -1,29 +1,34 @@
 """Language identification by cross-parsing.
 
-Words of each language's reference text are kept in a suffix automaton.  A
-text is parsed into the longest phrases that the automaton contains; the
+Running text of each language is kept in a suffix automaton.  A text is parsed
+into the longest phrases that the automaton contains, across words; the
 language that needs the fewest phrases, each weighed by the information it
-takes to point into the reference text, wins."""
+takes to point into the reference text, wins.
+
+Texts are parsed as bytes of UTF-8, so an automaton's table is small for any
+script, and many pieces of text take each step together."""
 
 from __future__ import annotations
 
-import math
-import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagcalc.llm.spread import limit_batches, uniform
+from tagcalc.llm.words import text_bytes, text_slices
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
-KNOWN_WORDS = 100_000
+NO_LETTERS = r"\P{L}+"
+#: Bytes that are parsed in one go; a phrase ends with its piece.
+PIECE = 512
 
 
-def suffix_automaton(text: str) -> list[dict[str, int]]:
+def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     """Transitions of the smallest automaton that reads exactly the
     substrings of `text`; state 0 is the start."""
     moves, link, length, last = [{}], [-1], [0], 0
@@ -54,67 +59,100 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 
 
 class Parser:
-    """Counts the longest-match phrases of words in each language's text."""
+    """Counts the longest-match phrases of texts in each language's text."""
 
-    def __init__(self, references: dict[str, list[str]]):
+    def __init__(self, references: dict[str, str]):
         self.languages = sorted(references)
-        texts = {name: "\n".join(words) for name, words in references.items()}
-        self.automata = [suffix_automaton(texts[name]) for name in self.languages]
-        self.bits = [math.log2(len(texts[name]) + 2) for name in self.languages]
-        self.known: dict[str, tuple[float, ...]] = {}
-
-    def phrases(self, word: str, moves: list[dict[str, int]]) -> int:
-        count, at = 0, 0
-        for letter in word:
-            to = moves[at].get(letter) if at else None
-            if to is None:  # a letter that the language lacks is a phrase alone
-                count, to = count + 1, moves[0].get(letter, 0)
-            at = to
-        return count
-
-    def classify(self, text: str | None) -> tuple[str, float]:
-        """The language and, from 0 (tie) to 1, how far the next one trails."""
-        words = Counter(LETTERS.findall(text.lower())) if text else None
-        if not words:
-            return UNDETERMINED, 0.0
-        totals = [0.0] * len(self.languages)
-        for word, times in words.items():
-            costs = self.known.get(word)
-            if costs is None:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                costs = self.known[word] = tuple(bits * self.phrases(word, moves) for bits, moves in zip(self.bits, self.automata))
-            for i, cost in enumerate(costs):
-                totals[i] += times * cost
-        order = sorted(range(len(totals)), key=totals.__getitem__)
-        return self.languages[order[0]], 1 - totals[order[0]] / totals[order[1]] if len(order) > 1 else 1.0
-
-
-def learn_words(labelled: DataFrame, documents: int = 400, words: int = 5_000) -> dict[str, list[str]]:
-    """Reference words of each language: the `words` most frequent ones of
+        texts = [references[name].encode() for name in self.languages]
+        self.bits = np.log2([len(text) + 2.0 for text in texts])
+        # Bytes that no reference has share code 0 and lead nowhere.
+        self.code = np.zeros(256, np.int16)
+        used = sorted(set(b"".join(texts)))
+        self.code[used] = np.arange(1, len(used) + 1)
+        self.width = len(used) + 1
+        tables, self.start = [], []
+        for text in texts:
+            moves = suffix_automaton(text)
+            table = np.zeros((len(moves), self.width), np.int32)
+            first = sum(map(len, tables))
+            self.start.append(first)
+            for state, ways in enumerate(moves):
+                table[state, self.code[list(ways)]] = [first + to for to in ways.values()]
+            tables.append(table)
+        self.table = np.concatenate(tables).reshape(-1)
+        self.start = np.array(self.start)[:, None]
+
+    def phrases(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Phrases of each text (its bytes lie between two bounds) in each
+        language.  A phrase goes on while the automaton has a way; a byte that
+        the language lacks is a phrase alone."""
+        pieces = -(-np.diff(bounds) // PIECE)
+        owner = np.repeat(np.arange(len(pieces)), pieces)
+        starts = bounds[owner] + PIECE * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        sizes = np.minimum(bounds[owner + 1] - starts, PIECE)
+        order = np.argsort(-sizes, kind="stable")
+        owner, starts, sizes = owner[order], starts[order], sizes[order]
+        at = np.repeat(self.start, len(owner), axis=1)
+        count = np.zeros(at.shape, np.int64)
+        codes = self.code[data]
+        for step in range(sizes.max(initial=0)):
+            alive = np.searchsorted(-sizes, -step)  # pieces longer than `step`
+            code = codes[starts[:alive] + step]
+            to = self.table[at[:, :alive] * self.width + code]
+            fresh = (to == 0) | (at[:, :alive] == self.start)
+            count[:, :alive] += fresh
+            begun = self.table[self.start * self.width + code]
+            at[:, :alive] = np.where(fresh, np.where(begun == 0, self.start, begun), to)
+        return np.array([np.bincount(owner, weights=c, minlength=len(pieces)) for c in count])
+
+    def classify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """Each text's language and, from 0 (tie) to 1, how far the next one trails."""
+        letters = plain_letters(texts)
+        known = pc.not_equal(letters, "").to_numpy(zero_copy_only=False)
+        costs = self.phrases(*text_bytes(letters)) * self.bits[:, None]
+        best = costs.argmin(axis=0)
+        ranked = np.sort(costs, axis=0)
+        trail = 1 - ranked[0] / np.maximum(ranked[1], 1) if len(ranked) > 1 else np.ones(len(letters))
+        return [self.languages[i] if k else UNDETERMINED for i, k in zip(best, known)], np.where(known, trail, 0.0)
+
+
+def plain_letters(texts: pa.Array) -> pa.Array:
+    """Texts in lower case with one space for everything between letters."""
+    return pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), NO_LETTERS, " "), " ")
+
+
+@lru_cache(maxsize=1)
+def load_parser(references: tuple[tuple[str, str], ...]) -> Parser:
+    return Parser(dict(references))
+
+
+def learn_texts(labelled: DataFrame, documents: int = 60, letters: int = 400) -> dict[str, str]:
+    """Reference text of each language: up to `letters` characters from each of
     about `documents` labelled documents drawn per language.  Both bounds hold
     whatever the size of the table.  Rows without a language are not used."""
-    labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    counts = labelled.groupBy("lang").count()  # a row per language, so small enough for every task
-    drawn = labelled.join(F.broadcast(counts), "lang").where(uniform("doc_id") * F.col("count") < documents)
-    found = drawn.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")).groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
+    counts = labelled.groupBy("lang").count()
+    drawn = labelled.join(counts, "lang").where(uniform("doc_id") * F.col("count") < documents)
+    found = drawn.select("lang", F.left(F.trim(F.regexp_replace(F.lower("text"), NO_LETTERS, " ")), F.lit(letters)).alias("text"))
     references: dict[str, list[str]] = {}
-    for row in found.withColumn("rank", rank).where(F.col("rank") <= words).orderBy("lang", "rank").collect():
-        references.setdefault(row["lang"], []).append(row["word"])
-    return references
+    for row in found.collect():
+        references.setdefault(row["lang"], []).append(row["text"])
+    return {lang: " ".join(sorted(texts)) for lang, texts in references.items()}
 
 
-def language_of(text: str, references: dict[str, list[str]]) -> Column:
+def language_of(text: str, references: dict[str, str]) -> Column:
     """A struct of `lang` and `score` for a whole text.  A text that is null or
     has no letters is `und` with score 0; so is every text if there is nothing
     to learn from."""
+    learned = tuple(sorted(references.items()))
 
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parser = Parser(references)
         for batch in texts:
-            found = [parser.classify(t.as_py()) if references else (UNDETERMINED, 0.0) for t in batch]
-            yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], names=["lang", "score"])
+            langs, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))
+            if learned and len(batch):
+                found = [load_parser(learned).classify(part["text"]) for part in text_slices(pa.record_batch([batch], ["text"]), "text")]
+                langs, scores = [lang for f in found for lang in f[0]], np.concatenate([f[1] for f in found])
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], names=["lang", "score"])
 
     limit_batches(SparkSession.active())
     # Marked as not deterministic, so that a filter on the result does not run it again.

@@ -14,6 +14,8 @@ from tagcalc.session import cut_lineage
 WORD = r"[^\x20\x09-\x0D]+"
 #: Inclusion odds are kept between these, so that every document has a rank.
 LEAST, MOST = 1e-6, 1 - 1e-6
+#: Characters of a text from which its odds fall.
+LONG_TEXT = 5_000
 
 
 def source_targets(documents: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -69,6 +71,12 @@ def take_in_order(rows: DataFrame) -> DataFrame:
     return cut_lineage(reduce(DataFrame.unionAll, settled))
 
 
+def prefer_short(text: str) -> Column:
+    """Odds for `mix` that fall with the length of long texts, so that a mix is
+    not made of a few of them."""
+    return F.least(F.lit(1.0), LONG_TEXT / F.greatest(F.length(text), F.lit(1)))
+
+
 def mix(documents: DataFrame, weights: Sequence[float], share: float, most: float, preference: Column | float = 1.0) -> DataFrame:
     """How often to take each document: doc_id, source, size, source_size,
     target, copies.

@@ -127,14 +127,14 @@ def _still_apart(places: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
     placed = cut_lineage(places.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "low")
-    return cut_lineage(placed.join(mixed, "band"))
+    return cut_lineage(placed.join(cut_lineage(mixed), "band"))  # written first, so that Spark can split a large band
 
 
 def _nearest_leaders(apart: DataFrame, signs: DataFrame, turn: int, percent: int) -> DataFrame:
     """Pairs (a, b): each document b with the likest leader of its bands that
     is in another group.  Every turn draws new leaders, one a band."""
     drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
-    leaders = apart.groupBy("band").agg(F.min(drawn).alias("leader")).select("band", F.col("leader.doc_id").alias("a"), F.col("leader.component").alias("its"))
+    leaders = cut_lineage(apart.groupBy("band").agg(F.min(drawn).alias("leader")).select("band", F.col("leader.doc_id").alias("a"), F.col("leader.component").alias("its")))
     pairs = apart.join(leaders, "band").where("component <> its").select("a", F.col("doc_id").alias("b")).distinct()
     pairs = pairs.join(signs.withColumnRenamed("doc_id", "b"), "b")
     pairs = pairs.join(signs.select(F.col("doc_id").alias("a"), *[F.col(f"s{i}").alias(f"l_s{i}") for i in range(SIGN_WORDS)]), "a")
@@ -183,10 +183,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         if n_found * WORTH_ANOTHER_TURN <= n_tried:
             break
 
-    apart = apart.join(signs.join(heads.select("doc_id", "bands"), "doc_id"), "doc_id")
+    apart = apart.join(signs.join(heads.select("doc_id", "bands", "n_shingles"), "doc_id"), "doc_id")
     left = apart.where("component <> low").select(*[F.col(c).alias(f"l_{c}") for c in apart.columns if c != "low"])
     first_shared = F.array_min(F.array_intersect("l_bands", "bands")) == F.col("band")  # so that a pair is made once
-    across = left.join(apart, (F.col("l_band") == F.col("band")) & (F.col("component") < F.col("l_component")) & (_unlike("l_", "") <= most_unlike(percent)) & first_shared)
+    sizes = F.col("n_shingles"), F.col("l_n_shingles")
+    alike_in_size = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)  # or they can't share enough
+    across = left.join(apart, (F.col("l_band") == F.col("band")) & (F.col("component") < F.col("l_component")) & alike_in_size & (_unlike("l_", "") <= most_unlike(percent)) & first_shared)
     rest = cut_lineage(across.select(F.col("doc_id").alias("a"), F.col("l_doc_id").alias("b")))
     links = links.unionByName(confirm(docs, rest, shingle_words, percent))
 

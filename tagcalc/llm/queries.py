@@ -49,14 +49,14 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     them; `held_out` marks the others."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    found = docs.select("doc_id", "held_out", language.language_of("text", language.learn_words(docs.where("not held_out"))).alias("found"))
+    found = docs.select("doc_id", "held_out", language.language_of("text", language.learn_texts(docs.where("not held_out"))).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all sources, weighted 5, 2, 1 in turn, to half as many words again
-    as there are, taking no document more than twice."""
-    mixed = mixing.mix(read(spark, tables_dir, "documents"), [5, 2, 1], share=1.5, most=2)
+    as there are, taking no document more than twice and long ones less often."""
+    mixed = mixing.mix(read(spark, tables_dir, "documents"), [5, 2, 1], share=1.5, most=2, preference=mixing.prefer_short("text"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

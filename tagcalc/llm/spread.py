@@ -92,6 +92,7 @@ def likely_matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
 def drop_matching(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The rows of `df` whose `column` is null or does not occur in `keys`.
     Only rows that pass the sieve are shuffled for the exact check."""
-    flagged = _flagged(df, keys, column)
+    # Whole rows are carried as one column, so that no name of theirs clashes.
+    flagged = _flagged(df.select(column, F.struct("*").alias("_row")), keys, column)
     unsure = flagged.where("_near").join(keys.select(column), column, "left_anti")
-    return flagged.where("not _near").unionByName(unsure).drop("_near")
+    return flagged.where("not _near").unionByName(unsure).select([F.col("_row")[c].alias(c) for c in df.columns])

@@ -119,16 +119,42 @@ def test_language_is_right_on_held_out_documents(spark, data_root):
     assert all(0 <= r["score"] <= 1 for r in found)
 
 
+def count_phrases(text, reference):
+    """Longest matches from left to right, by searching the reference."""
+    count, at = 0, 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in reference:
+            end += 1
+        count, at = count + 1, end
+    return count
+
+
 def test_language_counts_longest_matches():
-    parser = language.Parser({"a": ["banana"], "b": ["nab", "xyz"]})
-    assert parser.phrases("bananab", parser.automata[0]) == 2
-    assert parser.phrases("ananq", parser.automata[1]) == 4
-    assert parser.classify("banana, banana!")[0] == "a"
-    assert parser.classify(None) == parser.classify("12 ...") == ("und", 0.0)
+    """Across words, and for texts of several pieces."""
+    draw = random.Random(6)
+    make = lambda letters, n: "".join(draw.choices(letters, k=n))
+    references = {"a": make("abcdé ", 3000), "b": make("abxyü ", 2000)}
+    parser = language.Parser(references)
+    texts = [make("abcdxé ", draw.randint(1, 400)) for _ in range(50)] + ["", references["a"][100:350], make("abz ", 3 * language.PIECE + 7)]
+    data = [text.encode() for text in texts]
+    found = parser.phrases(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    for text, *counts in zip(data, *found):
+        pieces = [text[i : i + language.PIECE] for i in range(0, len(text), language.PIECE)]
+        assert counts == [sum(count_phrases(piece, references[name].encode()) for piece in pieces) for name in "ab"]
+
+
+def test_language_of_odd_texts(spark):
+    references = {"en": "the cat sat on the mat and ran", "de": "die katze sitzt auf der matte und"}
+    texts = ["The CAT sat!", "Die Katze sitzt.", None, "", "12 ...", "½ ² ①", "the cat sat on the mat " * 50_000, "ÿ"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "n int, text string")
+    found = [tuple(r) for r in rows.select("n", language.language_of("text", references).alias("f")).select("n", "f.lang", "f.score").orderBy("n").collect()]
+    assert [lang for _, lang, _ in found[:7]] == ["en", "de", "und", "und", "und", "und", "en"] and found[7][1] != "und"
+    assert all(score == 0 for _, lang, score in found if lang == "und") and all(0 <= score <= 1 for *_, score in found)
 
 
 def test_language_without_labels(docs, empty):
-    assert language.learn_words(empty) == {}
+    assert language.learn_texts(empty) == {}
     assert docs.select(language.language_of("text", {}).alias("x")).where("x.lang <> 'und'").count() == 0
 
 
@@ -186,6 +212,16 @@ def test_mix_prefers_what_it_is_told_to(spark):
     assert sum(r["doc_id"] % 2 == 0 for r in rows) > 850
 
 
+def test_mix_takes_long_documents_less_often(spark, scratch_dir):
+    rows = [(i, "w " * (10 if i % 50 else 20_000), "s") for i in range(6000)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    taken = defaultdict(list)
+    for r in queries.mix_sources(spark, scratch_dir).collect():
+        taken[r["size"]].append(r["taken"] // r["size"])
+    short, long = (np.mean(taken[size]) for size in (10, 20_000))
+    assert short > 1.9 and 1.4 < long < 1.6  # half of the words are taken twice, mostly from long documents, as they hold nearly all
+
+
 def test_nearest_equals_brute_force(spark, empty):
     draw = np.random.default_rng(5)
     vectors = np.floor(draw.normal(size=(700, 6)) * 3)
@@ -359,7 +395,10 @@ def test_rows_without_ids_and_repeated_rows(spark, scratch_dir):
 
 
 def test_pipeline_passes_on_what_it_keeps(spark, docs, scratch_dir):
+    """Also with columns named like those that the stages work with."""
     pipeline = pytest.importorskip("corpus_pipeline")
+    for name in ("found", "copies", "copy", "doc", "size", "target", "_near", "content"):
+        docs = docs.withColumn(name, F.col("doc_id"))
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     seen, kept = {r[0] for r in ROWS}, docs
     for name, stage in pipeline.STAGES:
