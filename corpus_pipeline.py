@@ -18,11 +18,13 @@ from tagcalc.session import cut_lineage
 def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Set every document's language; documents without any letters go.  If no
     document has a language to learn from, the others stay as they are."""
-    references = language.learn_words(docs)
+    references = language.learn_texts(docs)
     if not references:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("found", language.language_of("text", references))
-    return found.where(F.col("found.lang") != language.UNDETERMINED).withColumn("lang", F.col("found.lang")).select(docs.columns)
+    # Whole rows are carried as one column, so that no name of theirs clashes.
+    found = docs.select(F.struct("*").alias("doc"), language.language_of("text", references).alias("found"))
+    columns = [F.col("found.lang").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns]
+    return found.where(F.col("found.lang") != language.UNDETERMINED).select(columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,9 +41,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources, weighted 5, 2, 1 in
     turn, have their share of half as many words again."""
-    copies = mixing.mix(docs, [5, 2, 1], share=1.5, most=2).select("doc_id", "copies").dropDuplicates(["doc_id"])
+    mixed = mixing.mix(docs, [5, 2, 1], share=1.5, most=2, preference=mixing.prefer_short("text"))
+    copies = mixed.select("doc_id", "copies").dropDuplicates(["doc_id"])
     often = F.explode(F.array_repeat(F.lit(True), F.coalesce("copies", F.lit(1)).cast("int")))
-    return docs.join(copies, "doc_id", "left").select(*docs.columns, often.alias("_copy")).drop("_copy")
+    rows = docs.select("doc_id", F.struct("*").alias("doc")).join(copies, "doc_id", "left").select("doc", often.alias("copy"))
+    return rows.select([F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
