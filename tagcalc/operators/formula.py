@@ -1,18 +1,13 @@
 """Free-form arithmetic formulas stored as catalog data.
 
-Spark cannot evaluate an expression held in a column, so the catalog is
-reduced to a few distinct *shapes*: each formula's names and numbers are
-replaced by slots `v[0]`, `v[1]`, ... of an array<double>, and the slotted
-text is compiled once by Spark's own SQL parser (`F.expr`).  No catalog text
-reaches the parser, which rules out injection and keeps dotted tag names
-from being read as struct fields.  Each denominator is wrapped in
-`nullif(..., 0D)`, so division by zero gives NULL under ANSI mode as well.
-
-Tokenizing, validation, shape building and binding are all DataFrame
-operations partitioned by calc tag; the one action is a `distinct` of the
-compiled shapes, whose number is bounded by the catalog's variety, not by
-the readings.  Shapes are compiled in batches so that very large catalogs
-produce several moderate CASE expressions instead of one huge one.
+Spark cannot evaluate an expression held in a column.  Each formula is
+therefore turned once into a *program*: its operands and operators in the
+order in which they apply, `(A+B)*C` giving `vv+v*`.  A fold over the program
+then computes each day's value with a small stack.  Both are folds over arrays
+made of Spark's own functions, so a formula may have any length, catalog text
+never reaches Spark's parser, and the plan is the same whatever the catalog
+holds.  Tokenizing, validation and binding are DataFrame operations partitioned
+by calc tag.
 
 Two tokenizers are used, because the displayed token list splits numbers
 with an exponent sign ('5e-1' gives '5e', '-', '1'):
@@ -25,6 +20,8 @@ with an exponent sign ('5e-1' gives '5e', '-', '1'):
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -209,83 +206,72 @@ def formula_shapes(tags: DataFrame) -> DataFrame:
     )
 
 
-# -------------------------------------------------------------- compiling
-
+# --------------------------------------------------------------- programs
 
-def compile_formulas(defs: DataFrame) -> DataFrame:
-    """Slotted, guarded Spark SQL text per valid formula.
 
-    Computed per definition with array functions over its tokens, so the
-    catalog is not exploded or shuffled.
+def program_of(tokens: Column) -> Column:
+    """The program of a valid formula's evaluation tokens: v for an operand,
+    n for a sign that negates what comes before it, and + - * /.
 
-    Columns: calc_tag, compiled (e.g. `( v[0] + v[1] ) * nullif(v[2], 0D)`),
-    leaves (array<struct<slot, name, num>> in slot order).
-    """
-    v = _with_validation(defs).where("valid")
-    toks = F.col("tokens")
-
-    def is_leaf(t: Column) -> Column:
-        return ~_is_op(t)
-
-    def delta(t: Column) -> Column:
-        return F.when(t == "(", 1).when(t == ")", -1).otherwise(0)
-
-    def token_info(i: Column) -> Column:
-        tok = F.get(toks, i)
-        prev = F.get(toks, i - 1)
-        prev2 = F.get(toks, i - 2)
-        # A leaf or '(' starts a denominator when the token before it,
-        # skipping one unary sign, is '/'.
-        guard = (is_leaf(tok) | (tok == "(")) & ((prev == "/") | (prev.isin("+", "-") & (prev2 == "/")))
-        return F.struct(
-            tok.alias("tok"),
-            is_leaf(tok).alias("leaf"),
-            (F.size(F.filter(F.slice(toks, 1, i + 1), is_leaf)) - 1).cast("bigint").alias("slot"),
-            F.aggregate(F.slice(toks, 1, i), F.lit(0), lambda a, t: a + delta(t)).alias("depth"),
-            F.coalesce(guard, F.lit(False)).alias("guard"),
-        )
+    Operators wait until those that bind as tightly have been written.  Since
+    the last open parenthesis at most one sum, one product and one negation
+    wait, in this order."""
 
-    info = F.transform(F.sequence(F.lit(0), F.size(toks) - 1), token_info)
-    df = v.select("calc_tag", info.alias("info"))
+    def state(out: Column, waiting: Column, ended: bool) -> Column:
+        return F.struct(out.alias("out"), waiting.alias("waiting"), F.lit(ended).alias("ended"))
 
-    def text(e: Column, i: Column) -> Column:
-        # A ')' closes the nearest '(' before it one level further out.
-        opener = F.try_element_at(
-            F.filter(F.slice(F.col("info"), 1, i), lambda p: (p["tok"] == "(") & (p["depth"] == e["depth"] - 1)),
-            F.lit(-1),
-        )
-        slot = F.concat(F.lit("v["), e["slot"].cast("string"), F.lit("]"))
+    def step(acc: Column, t: Column) -> Column:
+        out, waiting = acc["out"], acc["waiting"]
+        inner = F.substring_index(waiting, "(", -1)
+        outer = F.left(waiting, F.length(waiting) - F.length(inner))
+        stays = F.when(t.isin("*", "/") & F.left(inner, F.lit(1)).isin("+", "-"), F.left(inner, F.lit(1))).otherwise("")
+        written = F.reverse(F.substr(inner, F.length(stays) + 1))
         return (
-            F.when(e["leaf"] & e["guard"], F.concat(F.lit("nullif("), slot, F.lit(", 0D)")))
-            .when(e["leaf"], slot)
-            .when((e["tok"] == "(") & e["guard"], F.lit("nullif(("))
-            .when((e["tok"] == ")") & F.coalesce(opener["guard"], F.lit(False)), F.lit("), 0D)"))
-            .otherwise(e["tok"])
+            F.when(~_is_op(t), state(F.concat(out, F.lit("v")), waiting, True))
+            .when(t == "(", state(out, F.concat(waiting, t), False))
+            .when(t == ")", state(F.concat(out, F.reverse(inner)), F.left(outer, F.length(outer) - 1), True))
+            .when(~acc["ended"], state(out, F.concat(waiting, F.when(t == "-", "n").otherwise("")), False))
+            .otherwise(state(F.concat(out, written), F.concat(outer, stays, t), False))
         )
 
-    def leaf(e: Column) -> Column:
-        return F.when(
-            e["leaf"],
-            F.struct(
-                e["slot"].alias("slot"),
-                F.when(~_is_number(e["tok"]), e["tok"]).alias("name"),
-                F.when(_is_number(e["tok"]), e["tok"].try_cast("double")).alias("num"),
-            ),
-        )
+    return F.aggregate(tokens, state(F.lit(""), F.lit(""), False), step, lambda acc: F.concat(acc["out"], F.reverse(acc["waiting"])))
 
-    return df.select(
-        "calc_tag",
-        F.array_join(F.transform("info", text), " ").alias("compiled"),
-        F.filter(F.transform("info", leaf), lambda x: x.isNotNull()).alias("leaves"),
-    )
 
+def run_program(operands: Column, arithmetic: dict[str, Callable[[Column, Column], Column]], kind: str = "double") -> Column:
+    """The value of a program, given its operands in order as an array of
+    structs: `value`, a `kind`, and `then`, the operators that follow it.
+    `arithmetic` has a function for each of + - * /; a negation is a difference
+    from 0."""
+
+    def apply(stack: Column, op: Column) -> Column:
+        size = F.size(stack)
+        top, below = F.get(stack, size - 1), F.get(stack, size - 2)
+        value = F.when(op == "n", arithmetic["-"](F.lit(0).cast(kind), top))
+        for sign, combine in arithmetic.items():
+            value = value.when(op == sign, combine(below, top))
+        return F.concat(F.slice(stack, 1, size - F.when(op == "n", 1).otherwise(2)), F.array(value))
 
-def _evaluate(df: DataFrame, shapes: list[str]) -> Column:
-    """CASE over the compiled shapes, evaluated against the array column v."""
-    chosen = F.when(F.lit(False), F.lit(None).cast("double"))
-    for s in shapes:
-        chosen = chosen.when(F.col("compiled") == F.lit(s), F.expr(s).cast("double"))
-    return chosen
+    stack = F.aggregate(operands, F.array().cast(f"array<{kind}>"), lambda stack, x: F.aggregate(x["then"], F.concat(stack, F.array(x["value"])), apply))
+    return F.get(stack, 0)
+
+
+#: Division by zero gives NULL, also under ANSI mode.
+DOUBLES = {"+": lambda a, b: a + b, "-": lambda a, b: a - b, "*": lambda a, b: a * b, "/": lambda a, b: a / F.nullif(b, F.lit(0.0))}
+
+
+def compile_formulas(defs: DataFrame) -> DataFrame:
+    """Every valid formula's program by operands.
+
+    Columns: calc_tag, program (array<struct<name, num, then>>: a name, or the
+    number of a literal, and the operators that follow it).
+    """
+
+    def leaf(t: Column, after: Column) -> Column:
+        return F.struct(F.when(~_is_number(t), t).alias("name"), F.when(_is_number(t), t.try_cast("double")).alias("num"), F.regexp_extract_all(after, F.lit("."), F.lit(0)).alias("then"))
+
+    valid = _with_validation(defs).where("valid")
+    after = F.slice(F.split(program_of(F.col("tokens")), "v", -1), 2, F.size("tokens"))
+    return valid.select("calc_tag", F.zip_with(F.filter("tokens", lambda t: ~_is_op(t)), after, leaf).alias("program"))
 
 
 # ------------------------------------------------------------- evaluating
@@ -336,22 +322,18 @@ def _formula_frame(
     )
     rows = cd.days.join(per_calc, "calc_tag")
     expression = _rendered(F.col("text_tokens"), F.col("kept_names"), F.col("vals"))
-    bound = F.transform(
-        F.col("leaves"), lambda lf: F.coalesce(lf["num"], F.try_element_at(F.col("vals"), lf["name"]))
-    )
-    rows = rows.select(
+    value = lambda x: F.coalesce(x["num"], F.try_element_at(F.col("vals"), x["name"]))
+    bound = F.transform("program", lambda x: F.struct(value(x).alias("value"), x["then"].alias("then")))
+    return rows.select(
         "calc_tag",
         "day",
         F.nullif(expression, F.lit("")).alias("expression"),
-        bound.alias("v"),
-        "compiled",
+        run_program(bound, DOUBLES).alias("raw"),
         "valid",
         "names",
         "kept_names",
         "vals",
     )
-    shapes = sorted(r[0] for r in compiled.select("compiled").distinct().collect())
-    return rows.withColumn("raw", _evaluate(rows, shapes))
 
 
 def formula_calcs(

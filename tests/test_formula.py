@@ -1,6 +1,7 @@
 import math
 
 from tagcalc.operators import formula
+from tagcalc.operators.catalog import formula_definitions
 from tests.fixtures import catalog, day, golden_readings
 
 N = None
@@ -129,21 +130,19 @@ def test_several_shapes_in_one_plan(spark):
     assert len(got) == 5 * 7
 
 
-def test_compiled_text_guards_each_denominator(spark):
-    from tagcalc.operators.catalog import formula_definitions
-    from tagcalc.operators.formula import compile_formulas
+def test_programs_and_their_operands(spark):
+    programs = {"(A+B)*C": "vv+v*", "A-B-C*2/A+B": "vv-vv*v/-v+", "-A*-(B+-C)": "vnvvn+n*", "A/-B/C": "vvn/v/", "((A))": "v", "+A-+B": "vv-", "5e-1*A": "vv*"}
+    got = {r.calc_tag: r for r in formula.compile_formulas(formula_definitions(_catalog(spark, list(programs)))).collect()}
+    assert {f: "".join("v" + "".join(x.then) for x in got[f"F{i}"].program) for i, f in enumerate(programs)} == programs
+    assert [tuple(x) for x in got["F6"].program] == [(None, 0.5, []), ("A", None, ["*"])]
+
+
+def test_very_long_formulas_give_their_value(spark):
+    """Sums, products in parentheses and deep nesting of thousands of terms,
+    beside a short formula."""
+    formulas = ["+".join(["A"] * 10_000), "-".join(["(A+B*2)/2"] * 3_000), "(" * 3_000 + "A" + "-B)" * 3_000, "*".join(["A"] * 2_000), "A*5", "A+" * 5_000 + "A/0"]
+    values = [100_000, 9 * -2_998, 10 - 4 * 3_000, N, 50, N]  # the product exceeds the largest double
+    got = {r.calc_tag: r.value for r in formula.formula_calcs(_catalog(spark, formulas), golden_readings(spark)).collect() if r.day == day(1)}
+    for i, want in enumerate(values):
+        assert _same(got[f"F{i}"], want), (formulas[i][:20], got[f"F{i}"])
 
-    tags = catalog(
-        spark,
-        [
-            ("F1", "Custom", "A,B", "A/-B"),
-            ("F2", "Custom", "A,B,C", "A/((B+C))"),
-            ("F3", "Custom", "A,B,C", "(A/(B))/C*2"),
-        ],
-    )
-    got = {r.calc_tag: (r.compiled, [(l.slot, l.name, l.num) for l in r.leaves])
-           for r in compile_formulas(formula_definitions(tags)).collect()}
-    assert got["F1"][0] == "v[0] / - nullif(v[1], 0D)"
-    assert got["F2"][0] == "v[0] / nullif(( ( v[1] + v[2] ) ), 0D)"
-    assert got["F3"][0] == "( v[0] / nullif(( v[1] ), 0D) ) / nullif(v[2], 0D) * v[3]"
-    assert got["F3"][1] == [(0, "A", None), (1, "B", None), (2, "C", None), (3, None, 2.0)]
