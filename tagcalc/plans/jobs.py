@@ -3,13 +3,12 @@
 Each job takes its input tables as DataFrames and its outputs as paths in
 shared storage, and returns the DataFrames it wrote (or a report) so that
 callers and tests can check them.  All jobs keep results in one versioned
-table (`tagcalc.sources.versions`): a rewrite is a new version, and appended
-rows join the current one.
+table (`tagcalc.sources.versions`), each row with the time of its writing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagcalc.functions.exprs import day_of
@@ -23,11 +22,38 @@ from tagcalc.sources.tables import RESULTS_SCHEMA
 CATALOG_SCHEMA = "tag string, tag_class string, calc_type string, params string, formula string"
 
 
+#: A stored result; `written_at` is NULL in tables taken over from elsewhere.
+STORED_SCHEMA = f"{RESULTS_SCHEMA}, written_at timestamp_ntz"
+
+
+def _stored(spark: SparkSession, results_root: str) -> DataFrame:
+    return versions.read_latest(spark, results_root, STORED_SCHEMA)
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    """Results with the time of their writing, kept where they have one."""
+    before = F.col("written_at") if "written_at" in rows.columns else F.lit(None)
+    return rows.select("tag", "ts", "value", F.coalesce(before, F.localtimestamp()).alias("written_at"))
+
+
+def _rewrite(rows: DataFrame, results_root: str) -> DataFrame:
+    """Store `rows` in place of all stored results, and return them."""
+    path = versions.write_next(_stamped(rows), results_root)
+    return rows.sparkSession.read.schema(RESULTS_SCHEMA).parquet(path)
+
+
+def newest_results(stored: DataFrame) -> DataFrame:
+    """The last written value of each (tag, ts); of those written at one time
+    the largest."""
+    last = F.max(F.struct("written_at", F.col("value").isNotNull().alias("known"), "value"))
+    return stored.groupBy("tag", "ts").agg(last.alias("_last")).select("tag", "ts", F.col("_last.value").alias("value"))
+
+
 def run_simple_calculations(tags: DataFrame, feed: DataFrame, results_root: str) -> DataFrame:
     """Compute every simple calculation over all history and append the
     rows, NULL results included, to the results table."""
     rows = cut_lineage(runs.simple_results(tags, feed))
-    versions.append(rows, results_root)
+    versions.append(_stamped(rows), results_root)
     return rows
 
 
@@ -45,7 +71,7 @@ def nightly_run(tags: DataFrame, feed: DataFrame, results_root: str) -> DataFram
     history, append them to the results table and return the run report:
     rows written and definitions skipped, by reason."""
     written = Observation()
-    versions.append(runs.nightly_rows(tags, feed).observe(written, F.count(F.lit(1)).alias("count")), results_root)
+    versions.append(_stamped(runs.nightly_rows(tags, feed).observe(written, F.count(F.lit(1)).alias("count"))), results_root)
     return run_report(tags, tags.sparkSession.createDataFrame([(written.get["count"],)], "count long"))
 
 
@@ -73,31 +99,28 @@ def upsert_calc_results(history_root: str, tags: DataFrame, feed: DataFrame) ->
     """Merge a fresh simple run into the results table, one row per key, as
     a new version; rerunning with unchanged inputs gives the same rows."""
     spark = tags.sparkSession
-    current = versions.read_latest(spark, history_root, RESULTS_SCHEMA)
-    merged = history.upsert_results(current, runs.simple_results(tags, feed)).drop("source")
-    path = versions.write_next(merged, history_root)
-    return spark.read.parquet(path)
+    current = _stored(spark, history_root)
+    return _rewrite(history.upsert_results(newest_results(current), runs.simple_results(tags, feed)), history_root)
 
 
 def recompute_late_days(history_root: str, tags: DataFrame, feed: DataFrame, cutoff: str) -> DataFrame:
     """Replace the stored rows of the days touched by late readings."""
     spark = tags.sparkSession
-    current = versions.read_latest(spark, history_root, RESULTS_SCHEMA)
+    current = _stored(spark, history_root)
     fresh = cut_lineage(runs.late_day_results(tags, feed, cutoff))
     touched = fresh.select(F.col("calc_tag").alias("tag"), "day")
     kept = current.withColumn("day", day_of(F.col("ts"))).join(touched, ["tag", "day"], "left_anti").drop("day")
-    path = versions.write_next(kept.unionByName(runs.as_results_layout(fresh)), history_root)
-    return spark.read.parquet(path)
+    return _rewrite(kept.unionByName(runs.as_results_layout(fresh), allowMissingColumns=True), history_root)
 
 
 def backfill_added_calculations(history_root: str, tags: DataFrame, feed: DataFrame) -> DataFrame:
     """Append the history of calculations the results table lacks; a rerun
     after the append finds none and adds nothing."""
-    stored = versions.read_latest(tags.sparkSession, history_root, RESULTS_SCHEMA)
+    stored = _stored(tags.sparkSession, history_root)
     # The new rows are fixed before they are appended to the table they were
     # computed against.
     new_rows = cut_lineage(runs.backfill_rows(tags, feed, stored))
-    versions.append(new_rows, history_root)
+    versions.append(_stamped(new_rows), history_root)
     return new_rows
 
 
@@ -108,21 +131,20 @@ def recompute_edited_calculations(
     recompute under the merged catalog (tags that now give nothing lose
     their rows)."""
     spark = tags.sparkSession
-    current = versions.read_latest(spark, history_root, RESULTS_SCHEMA)
+    current = _stored(spark, history_root)
     edited = edits.edited_tags(edit_log, since)
     fresh = runs.edited_results(tags, edit_log, feed, since)
     kept = current.join(edited, "tag", "left_anti")
-    path = versions.write_next(kept.unionByName(fresh), history_root)
-    return spark.read.parquet(path)
+    return _rewrite(kept.unionByName(fresh, allowMissingColumns=True), history_root)
 
 
 def purge_deleted_calculations(history_root: str, edit_log: DataFrame) -> DataFrame:
     """Rewrite the results table without rows of deleted calculations and
     return the rows removed per tag."""
     spark = edit_log.sparkSession
-    current = versions.read_latest(spark, history_root, RESULTS_SCHEMA)
+    current = _stored(spark, history_root)
     report = edits.purge_report(current, edit_log)
-    versions.write_next(edits.purge_deleted_calculations(current, edit_log), history_root)
+    _rewrite(edits.purge_deleted_calculations(current, edit_log), history_root)
     return report
 
 
@@ -135,9 +157,8 @@ def maintain_results_store(
     start again, and a second run gives the same store."""
     spark = tags.sparkSession
     merged = apply_catalog_edits(catalog_root, tags, edit_log)
-    current = versions.read_latest(spark, results_root, RESULTS_SCHEMA)
-    rows = runs.maintained_results(current, merged, edit_log, feed)
-    return spark.read.parquet(versions.write_next(rows.drop("source"), results_root))
+    current = _stored(spark, results_root)
+    return _rewrite(runs.maintained_results(newest_results(current), merged, edit_log, feed), results_root)
 
 
 def apply_catalog_edits(catalog_root: str, tags: DataFrame, edit_log: DataFrame) -> DataFrame:

@@ -101,6 +101,27 @@ def test_store_upkeep_can_be_repeated(spark, scratch_dir):
     assert rows(jobs.maintain_results_store(root, f"{scratch_dir}/catalog", tags, log, feed)) == once
 
 
+def test_upkeep_keeps_the_newest_value(spark, scratch_dir):
+    root, none = f"{scratch_dir}/results", catalog(spark, [])
+    for value in (9.0, 1.0):
+        jobs.run_simple_calculations(catalog(spark, [("S", "+", "X")]), spark.createDataFrame([("X", at(1, 9), value, at(2))], READINGS_SCHEMA), root)
+    for _ in range(2):
+        jobs.maintain_results_store(root, f"{scratch_dir}/catalog", none, edit_log(spark, []), golden_readings(spark))
+        assert rows(stored(spark, root)) == {("S", at(1), 1.0): 1}
+
+
+def test_a_write_stopped_while_committing_changes_nothing(spark, scratch_dir):
+    """A stopped commit leaves some of a version's files, but not the marker
+    that Spark writes last."""
+    root, feed, tags = f"{scratch_dir}/results", golden_readings(spark), catalog(spark, [("S", "+", "A"), ("T", "Sum", "B")])
+    jobs.run_simple_calculations(catalog(spark, [("S", "+", "A")]), feed, root)
+    before = rows(stored(spark, root))
+    spark.createDataFrame([("T", at(1), 4.0)], RESULTS_SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/version=2")
+    assert rows(stored(spark, root)) == before
+    jobs.backfill_added_calculations(root, tags, feed)  # T does not count as stored
+    assert rows(stored(spark, root)) == rows(runs.simple_results(tags, feed))
+
+
 def test_edit_effects_equal_two_full_runs(spark):
     feed = golden_readings(spark)
     tags = catalog(spark, [("K", "+", "A,B"), ("U", "+", "A,B"), ("D", "Sum", "C"), ("T", "Sum", "A")])
