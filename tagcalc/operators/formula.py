@@ -259,19 +259,29 @@ def run_program(operands: Column, arithmetic: dict[str, Callable[[Column, Column
 DOUBLES = {"+": lambda a, b: a + b, "-": lambda a, b: a - b, "*": lambda a, b: a * b, "/": lambda a, b: a / F.nullif(b, F.lit(0.0))}
 
 
-def compile_formulas(defs: DataFrame) -> DataFrame:
-    """Every valid formula's program by operands.
+def formula_programs(defs: DataFrame, leaf: Callable[[Column, Column], dict[str, Column]]) -> DataFrame:
+    """Every valid formula's program by operands: calc_tag, program.
 
-    Columns: calc_tag, program (array<struct<name, num, then>>: a name, or the
-    number of a literal, and the operators that follow it).
+    An element of the program has the columns that `leaf` makes of an operand's
+    name and of the text of a number, one of which is NULL, and `then`, the
+    operators that follow it.
     """
 
-    def leaf(t: Column, after: Column) -> Column:
-        return F.struct(F.when(~_is_number(t), t).alias("name"), F.when(_is_number(t), t.try_cast("double")).alias("num"), F.regexp_extract_all(after, F.lit("."), F.lit(0)).alias("then"))
+    def element(t: Column, after: Column) -> Column:
+        columns = leaf(F.when(~_is_number(t), t), F.when(_is_number(t), t))
+        return F.struct(*[c.alias(name) for name, c in columns.items()], F.regexp_extract_all(after, F.lit("."), F.lit(0)).alias("then"))
 
     valid = _with_validation(defs).where("valid")
     after = F.slice(F.split(program_of(F.col("tokens")), "v", -1), 2, F.size("tokens"))
-    return valid.select("calc_tag", F.zip_with(F.filter("tokens", lambda t: ~_is_op(t)), after, leaf).alias("program"))
+    return valid.select("calc_tag", F.zip_with(F.filter("tokens", lambda t: ~_is_op(t)), after, element).alias("program"))
+
+
+def compile_formulas(defs: DataFrame) -> DataFrame:
+    """Programs to compute in double precision.
+
+    Columns: calc_tag, program (array<struct<name, num, then>>).
+    """
+    return formula_programs(defs, lambda name, number: {"name": name, "num": number.try_cast("double")})
 
 
 # ------------------------------------------------------------- evaluating

@@ -29,6 +29,7 @@ def oracle_queries() -> dict[str, str]:
     out = {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
     values = out.pop("simple_calc_values")
     out.pop("simple_calcs", None)
+    out.pop("coincident_peak_values")  # leaves out when the peak was, of which there can be several
     out["simple_calcs"] = f"SELECT calc_tag, day, value FROM ({values})"
     for name, t in _SIMPLE_TYPES.items():
         out[name] = f"SELECT calc_tag, day, value FROM ({values}) WHERE calc_type = '{t}'"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcalc.operators import align, catalog, edits, formula, graph, history, readings, simple
+from tagcalc.operators import align, catalog, edits, equivalence, formula, graph, history, readings, simple, timeline
 from tagcalc.operators.catalog import CALC_CLASS, distinct_definitions, operand_items
 from tagcalc.operators.daily import daily_values as _daily_values
 from tagcalc.plans import runs
@@ -265,6 +265,27 @@ def calculations_with_lab_readings(spark: SparkSession, d: str) -> DataFrame:
     return runs.simple_results(_tags(spark, d), feed.unionByName(lab))
 
 
+def daily_means(spark: SparkSession, d: str) -> DataFrame:
+    """Time-weighted mean per tag and day."""
+    return timeline.daily_means(_readings(spark, d))
+
+
+def calculations_from_daily_means(spark: SparkSession, d: str) -> DataFrame:
+    """All calculations over daily means instead of peaks, as totals and
+    balances of flows and powers need."""
+    return runs.rows_from_daily(_tags(spark, d), timeline.daily_means(_readings(spark, d)))
+
+
+def coincident_peaks(spark: SparkSession, d: str) -> DataFrame:
+    """The largest value that each simple calculation reached at one time."""
+    return timeline.coincident_peaks(_tags(spark, d), _readings(spark, d))
+
+
+def equivalent_calculations(spark: SparkSession, d: str) -> DataFrame:
+    """Calculations that are defined more than once in different words."""
+    return equivalence.equivalent_calculations(_tags(spark, d))
+
+
 # ----------------------------------------------------------- formulas
 
 

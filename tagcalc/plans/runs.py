@@ -42,8 +42,12 @@ def nightly_rows(tags: DataFrame, readings: DataFrame) -> DataFrame:
     Daily values are computed once and shared by both paths.  A tag that both
     paths define is in conflict and gives no rows, so (tag, ts) stays unique.
     """
+    return rows_from_daily(tags, daily_values(readings))
+
+
+def rows_from_daily(tags: DataFrame, daily: DataFrame) -> DataFrame:
+    """As `nightly_rows`, from one value per tag and day (tag, day, value)."""
     tags = tags.join(defined_on_both_paths(tags), "tag", "left_anti")
-    daily = daily_values(readings)
     s = simple.simple_calcs_from_daily(tags, daily)
     f = formula.formula_calcs_from_daily(tags, daily).select("calc_tag", "day", "value")
     return simple.as_sink_rows(s.unionByName(f))
