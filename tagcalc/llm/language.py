@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tagcalc.llm.spread import limit_batches, uniform
 from tagcalc.llm.words import text_bytes, text_slices
+from tagcalc.session import cut_lineage
 
 UNDETERMINED = "und"
 NO_LETTERS = r"\P{L}+"
@@ -131,7 +132,7 @@ def learn_texts(labelled: DataFrame, documents: int = 60, letters: int = 400) ->
     about `documents` labelled documents drawn per language.  Both bounds hold
     whatever the size of the table.  Rows without a language are not used."""
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
-    counts = labelled.groupBy("lang").count()
+    counts = cut_lineage(labelled.groupBy("lang").count())  # written, so that Spark knows its size and need not shuffle texts to it
     drawn = labelled.join(counts, "lang").where(uniform("doc_id") * F.col("count") < documents)
     found = drawn.select("lang", F.left(F.trim(F.regexp_replace(F.lower("text"), NO_LETTERS, " ")), F.lit(letters)).alias("text"))
     references: dict[str, list[str]] = {}

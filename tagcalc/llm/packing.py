@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tagcalc.llm.spread import buckets_for, map_texts, number_rows, uniform
 from tagcalc.llm.tokens import load_encoder
 from tagcalc.llm.words import text_slices
+from tagcalc.session import cut_lineage
 
 PLAN = "plan_length int, first_rank long, ranks long, first_sequence long, per_sequence long, first_offset long"
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())])
@@ -95,3 +96,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         .withColumn("offset", F.col("first_offset") + into % F.col("per_sequence") * F.col("length"))
         .drop("_rank", "plan_length", "first_rank", "ranks", "first_sequence", "per_sequence", "first_offset")
     )
+
+
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+    """Pack the token ids of all documents: the pieces of `cut_documents` with
+    their `sequence_id` and `offset`.  Places are found from lengths alone; the
+    ids are moved once, to their places."""
+    pieces = cut_lineage(cut_documents(docs, tokenizer, end_id, capacity).withColumn("_row", F.monotonically_increasing_id()))
+    places = pack(pieces.select("_row", "doc_id", "piece", "length"), capacity).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")
