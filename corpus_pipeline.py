@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 1024: a row per
     piece of a document, with its `token_ids` and its place."""
-    return packing.pack(cut_lineage(packing.cut_documents(docs, tokenizer_file(), END_ID, SEQUENCE)), SEQUENCE)
+    return packing.pack_documents(docs, tokenizer_file(), END_ID, SEQUENCE)
 
 
 STAGES = [
