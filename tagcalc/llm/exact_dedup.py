@@ -6,7 +6,7 @@ fingerprint counts more than one are compared byte by byte."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from tagcalc.session import cut_lineage
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_QUOTIENT_BITS, REMAINDERS_PER_QUOTIENT = 8, 1 << 14
+LEAST_MERGE = 1 << 16
 FOLD = bytes.maketrans(UPPER.encode(), LOWER.encode())
 
 
@@ -50,16 +51,28 @@ def merge_counts(remainders: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray
     return remainders[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def count_prints(batches: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct fingerprints in order with their counts.  New ones wait until
+    there are as many as are counted, so the sorting adds up to a small multiple
+    of the rows, and copies take no lasting room."""
+    prints, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    waiting, rows = [], 0
+    for new in batches:
+        waiting.append(new)
+        rows += len(new)
+        if rows >= max(LEAST_MERGE, len(prints)):
+            prints, counts = merge_counts(np.concatenate([prints, *waiting]), np.concatenate([counts, np.ones(rows, np.int64)]))
+            waiting, rows = [], 0
+    return merge_counts(np.concatenate([prints, *waiting]), np.concatenate([counts, np.ones(rows, np.int64)]))
+
+
 def build_filters(hashes: DataFrame, quotient_bits: int) -> DataFrame:
     """One filter per task, a row per quotient in use: the quotient (the top
     bits of a fingerprint) with its sorted remainders and their counters."""
     shift = np.uint64(64 - quotient_bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prints, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            new = batch["fingerprint"].to_numpy().view(np.uint64)
-            prints, counts = merge_counts(np.concatenate([prints, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+        prints, counts = count_prints(batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches)
         quotients, remainders = (prints >> shift).astype(np.int64), (prints & ((np.uint64(1) << shift) - np.uint64(1))).astype(np.int64)
         used, first = np.unique(quotients, return_index=True)
         ends = pa.array([*first, len(prints)], pa.int32())

@@ -1,6 +1,6 @@
 """Exact search for the vectors with the highest inner products.
 
-Vectors are cut into parts, parts into blocks.  A query visits the blocks of a
+Vectors are cut into parts, parts into blocks of vectors that lie close together.  A query visits the blocks of a
 part in the order of the most that each could score, from the block's largest
 and smallest value per component, and stops when no block left can reach its
 k-th best score."""
@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PART_ROWS, QUERY_ROWS, BLOCK_ROWS, LEAST_PARTS = 16_384, 4_096, 64, 16
+PART_ROWS, QUERY_ROWS, BLOCK_ROWS = 16_384, 4_096, 64
+BLOCKS_PER_CLUSTER, CLUSTER_PASSES = 4, 5
 HITS = "query_id long, vec_id long, score long"
 
 
@@ -22,17 +23,37 @@ def usable(vector: str) -> Column:
     return F.coalesce(F.size(vector) > 0, F.lit(False)) & F.forall(vector, finite)
 
 
-def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def cluster_blocks(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers in blocks of BLOCK_ROWS, and which of them are real: each
+    cluster of near vectors (k-means) is filled up to whole blocks by repeating
+    a row, so no block spans two clusters and bounds stay tight."""
+    rows = len(vectors)
+    clusters = max(1, rows // (BLOCKS_PER_CLUSTER * BLOCK_ROWS))
+    centres = vectors[np.linspace(0, rows - 1, clusters).astype(np.int64)]
+    for _ in range(CLUSTER_PASSES):
+        nearest = np.argmax(vectors @ centres.T - (centres**2).sum(axis=1) / 2, axis=1)
+        sizes = np.bincount(nearest, minlength=clusters)
+        order = np.argsort(nearest, kind="stable")
+        used = np.flatnonzero(sizes)
+        starts = np.cumsum(sizes) - sizes
+        centres[used] = np.add.reduceat(vectors[order], starts[used]) / sizes[used, None]
+    blocks, real = [], []
+    for start, size in zip(starts[used], sizes[used]):
+        places = np.arange(-(-size // BLOCK_ROWS) * BLOCK_ROWS)
+        blocks.append(order[start + np.minimum(places, size - 1)])
+        real.append(places < size)
+    return np.concatenate(blocks).reshape(-1, BLOCK_ROWS), np.concatenate(real).reshape(-1, BLOCK_ROWS)
+
+
+def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """(query, vector, score) of each query's k best vectors, itself left out;
-    of equal scores the smaller id comes first."""
-    # Blocks of vectors that share the signs of their first components have tighter bounds.
-    order = np.lexsort((ids, *(vectors[:, : min(8, vectors.shape[1])] < 0).T))
+    of equal scores the smaller id comes first.  Last, the share of blocks that
+    had to be scored."""
+    order, real = cluster_blocks(vectors)
     rank = np.empty(len(ids), np.int64)
     rank[np.argsort(ids, kind="stable")] = np.arange(len(ids))[::-1]  # larger for smaller ids
-    blocks = -(-len(ids) // BLOCK_ROWS)
-    order = np.concatenate([order, np.full(blocks * BLOCK_ROWS - len(order), order[-1])]).reshape(blocks, BLOCK_ROWS)
+    blocks, scored = len(order), 0
     forward = vectors[order]
-    real = np.arange(blocks * BLOCK_ROWS).reshape(blocks, BLOCK_ROWS) < len(ids)
     most = np.maximum(queries, 0) @ forward.max(axis=1).T + np.minimum(queries, 0) @ forward.min(axis=1).T
     visits = np.argsort(-most, axis=1)
 
@@ -47,6 +68,7 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
         active, block = active[reach], block[reach]
         if not len(active):
             break
+        scored += len(active)
         scores = np.matmul(forward[block], queries[active][:, :, None])[:, :, 0].astype(np.int64)
         found = np.where(real[block] & (ids[order[block]] != query_ids[active][:, None]), scores * unit + rank[order[block]], none)
         merged = np.concatenate([best[active], found], axis=1)
@@ -54,7 +76,7 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
     query, place = np.nonzero(best != none)
     hits = best[query, place]
     by_rank = np.sort(ids, kind="stable")[::-1]
-    return query_ids[query], by_rank[hits % unit], hits // unit
+    return query_ids[query], by_rank[hits % unit], hits // unit, scored / (blocks * len(queries))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -69,7 +91,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     only k hits per query and part leave a task."""
     vectors = vectors.where("vec_id is not null").select("vec_id", "vector", F.size("vector").alias("length"), is_query.alias("_query"))
     rows, asked = vectors.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("_query").cast("long")), F.lit(0))).first()
-    parts, groups = max(LEAST_PARTS, -(-rows // PART_ROWS)), max(1, -(-asked // QUERY_ROWS))
+    parts, groups = max(1, -(-rows // PART_ROWS)), max(1, -(-asked // QUERY_ROWS))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     among = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")).withColumn("group", every(groups))
     asking = vectors.where("_query").withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")).withColumn("part", every(parts))
@@ -80,7 +102,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     def search(asking: pa.Table, among: pa.Table) -> pa.Table:
         hits = (np.zeros(0, np.int64),) * 3
         if asking.num_rows and among.num_rows:
-            hits = block_top(matrix(asking), asking["vec_id"].to_numpy(), matrix(among), among["vec_id"].to_numpy(), k)
+            hits = block_top(matrix(asking), asking["vec_id"].to_numpy(), matrix(among), among["vec_id"].to_numpy(), k)[:3]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), hits)))
 
     keys = ("length", "part", "group")

@@ -12,13 +12,14 @@ Layout of a folder:
 from __future__ import annotations
 
 import io
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagcalc.llm.perfect_hash import PerfectHash
@@ -41,8 +42,21 @@ class Layout:
     width: int
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+def store_path(spark: SparkSession, folder: str) -> str:
+    """The folder with the scheme of the store in which Spark itself would put
+    it: tasks have no access to Spark's settings."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(path).toString()
+
+
+def arrow_uri(path: str) -> str:
+    """Arrow knows the stores that Hadoop calls s3a and s3n as s3."""
+    return re.sub("^s3[an]:", "s3:", path)
+
+
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def _write(folder: str, name: str, data: bytes) -> None:
@@ -104,6 +118,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str)
     A null text counts as empty.  Rows that share a doc_id are adjacent and
     read back as one document.  Rows without a doc_id are stored first; no key
     leads to them."""
+    folder = store_path(docs.sparkSession, folder)
     width = id_width(tokenizer, end_id)
     entries = cut_lineage(write_ids(docs, tokenizer, end_id, width, folder))
     files = entries.groupBy("ids_file").agg(F.min("doc_id").alias("first_id"), F.sum("length").alias("ids"))

@@ -111,6 +111,12 @@ def test_token_files_return_every_document(spark, docs, encode, scratch_dir, emp
     assert token_files.read_token_files(layout, docs.select("doc_id")).count() == 0
 
 
+def test_token_files_go_where_spark_writes(spark):
+    assert token_files.store_path(spark, "/shared/ids") == "file:/shared/ids"
+    assert token_files.arrow_uri("s3a://bucket/ids") == "s3://bucket/ids"
+    assert token_files.arrow_uri("hdfs://name/ids") == "hdfs://name/ids"
+
+
 def test_language_is_right_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     found = queries.identify_languages(spark, folder).join(queries.read(spark, folder, "documents").select("doc_id", "lang", "n_chars"), "doc_id").where("held_out").collect()
@@ -238,6 +244,20 @@ def test_nearest_equals_brute_force(spark, empty):
     assert nearest.top_products(df.limit(0), df["vec_id"] > 0, 7).count() == 0
 
 
+def test_nearest_skips_most_blocks_of_clustered_vectors():
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(40, 32)) * 64
+    vectors = np.floor(centres[draw.integers(0, 40, 8_000)] + draw.normal(size=(8_000, 32)) * 12)
+    ids, asked = np.arange(8_000) * 3, np.arange(0, 8_000, 40)
+    query, found, score, scored = nearest.block_top(vectors[asked], ids[asked], vectors, ids, 10)
+    assert scored < 0.5
+    products = vectors[asked] @ vectors.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    for i, q in enumerate(asked):
+        best = np.lexsort((ids, -products[i]))[:10]
+        assert set(zip(found[query == ids[q]], score[query == ids[q]])) == set(zip(ids[best], products[i][best]))
+
+
 def test_unusable_vectors(spark):
     rows = [([1.0],), ([],), (None,), ([None, 1.0],), ([float("nan")],), ([float("inf")],)]
     df = spark.createDataFrame(rows, "v array<double>")
@@ -300,6 +320,15 @@ def test_filters_merge_without_loss():
     assert all((a == b).all() for a, b in zip(whole, merged))
 
 
+def test_fingerprints_are_counted_across_merges(monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LEAST_MERGE", 10)
+    values = np.random.default_rng(2).integers(0, 200, 1_000).astype(np.uint64)
+    for pieces in ([], np.array_split(values, 90), [values[:0], values]):
+        found = exact_dedup.count_prints(iter(pieces))
+        want = np.unique(np.concatenate([*pieces, values[:0]]), return_counts=True)
+        assert [x.tolist() for x in found] == [x.tolist() for x in want]
+
+
 def test_packing_leaves_no_gaps(docs, encode, empty):
     pieces = packing.cut_documents(docs, queries.tokenizer_file(), 2, 64)
     rows = packing.pack(pieces, 64).collect()
