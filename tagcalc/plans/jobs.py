@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagcalc.functions.exprs import day_of
 from tagcalc.operators import catalog as cat
-from tagcalc.operators import edits, history, readings
+from tagcalc.operators import edits, history, percentiles, readings, units
 from tagcalc.plans import runs
 from tagcalc.session import cut_lineage
 from tagcalc.sources import landing, versions
@@ -189,6 +189,16 @@ def repair_reading_tags(feed: DataFrame, tags: DataFrame, readings_root: str) ->
     return feed.sparkSession.read.parquet(versions.write_next(readings.repair_reading_tags(feed, tags), readings_root))
 
 
+def convert_reading_units(feed: DataFrame, unit_changes: DataFrame, converted_root: str) -> DataFrame:
+    """Write all readings in standard units as a new version of their own table."""
+    return feed.sparkSession.read.parquet(versions.write_next(units.convert_reading_units(feed, unit_changes), converted_root))
+
+
+def store_daily_sketches(feed: DataFrame, sketches_root: str) -> DataFrame:
+    """Write the sketches that answer percentiles over any range of dates."""
+    return feed.sparkSession.read.parquet(versions.write_next(percentiles.daily_sketches(feed), sketches_root))
+
+
 def dedupe_readings(feed: DataFrame, clean_root: str) -> DataFrame:
     """Write the clean readings table as a new version."""
     path = versions.write_next(readings.dedupe_readings(feed), clean_root)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcalc.operators import align, catalog, edits, equivalence, formula, graph, history, readings, simple, timeline
+from tagcalc.operators import align, catalog, edits, equivalence, flags, formula, graph, history, percentiles, readings, simple, timeline
 from tagcalc.operators.catalog import CALC_CLASS, distinct_definitions, operand_items
 from tagcalc.operators.daily import daily_values as _daily_values
-from tagcalc.plans import runs
+from tagcalc.plans import jobs, runs
+from tagcalc.session import new_folder
 from tagcalc.sources import landing
 from tagcalc.sources.tables import read_table
 
@@ -339,6 +340,24 @@ def nightly_calculation_run(spark: SparkSession, d: str) -> DataFrame:
     return runs.nightly_rows(_tags(spark, d), _readings(spark, d))
 
 
+def convert_reading_units(spark: SparkSession, d: str) -> DataFrame:
+    """All readings in standard units, written as a table and read back."""
+    return jobs.convert_reading_units(_readings(spark, d), _t(spark, d, "unit_changes"), new_folder(spark))
+
+
+def reading_percentiles(spark: SparkSession, d: str, from_day: str, to_day: str) -> DataFrame:
+    """Percentiles per tag over a range of dates, from stored daily sketches."""
+    return percentiles.percentiles_between(jobs.store_daily_sketches(_readings(spark, d), new_folder(spark)), from_day, to_day)
+
+
+def calculation_downtime(spark: SparkSession, d: str) -> DataFrame:
+    return flags.calculation_downtime(_tags(spark, d), _t(spark, d, "reading_flags"))
+
+
+def calculations_over_trusted_readings(spark: SparkSession, d: str) -> DataFrame:
+    return runs.trusted_results(_tags(spark, d), _readings(spark, d), _t(spark, d, "reading_flags"))
+
+
 # ------------------------------------------------------------ landing
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagcalc.functions.exprs import day_of, midnight
-from tagcalc.operators import edits, formula, history, simple
+from tagcalc.operators import edits, flags, formula, history, simple
 from tagcalc.operators.align import calc_days
 from tagcalc.operators.catalog import calc_operands, formula_definitions, simple_definitions
 from tagcalc.operators.daily import daily_values
@@ -53,6 +53,18 @@ def rows_from_daily(tags: DataFrame, daily: DataFrame) -> DataFrame:
     return simple.as_sink_rows(s.unionByName(f))
 
 
+def trusted_results(tags: DataFrame, readings: DataFrame, reading_flags: DataFrame) -> DataFrame:
+    """As `nightly_rows`, without the values of readings that are flagged bad.
+
+    Columns: tag, ts, value, bad_readings (of the day, over all kept operands).
+    """
+    daily = cut_lineage(flags.trusted_daily_values(readings, reading_flags))
+    definitions = simple_definitions(tags).select("tag", "params").unionByName(formula_definitions(tags).select("tag", "params"))
+    bad = daily.where("bad_readings > 0").join(calc_operands(definitions), "tag").groupBy(F.col("calc_tag").alias("tag"), midnight(F.col("day")).alias("ts"))
+    results = rows_from_daily(tags, daily.drop("bad_readings")).join(bad.agg(F.sum("bad_readings").alias("bad_readings")), ["tag", "ts"], "left")
+    return results.select("tag", "ts", "value", F.coalesce("bad_readings", F.lit(0)).alias("bad_readings"))
+
+
 def backfill_rows(tags: DataFrame, readings: DataFrame, results: DataFrame) -> DataFrame:
     """Results of simple definitions whose tag has no stored row at all."""
     stored = results.select("tag").distinct()

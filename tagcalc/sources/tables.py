@@ -18,6 +18,8 @@ SCHEMAS = {
         "params string, formula string, edited_at timestamp_ntz, editor string"
     ),
     "result_log": "write_id bigint, run_id bigint, tag string, ts timestamp_ntz, value double, written_at timestamp_ntz",
+    "reading_flags": "flag_id bigint, tag string, from_ts timestamp_ntz, to_ts timestamp_ntz, quality string, flagged_at timestamp_ntz",
+    "unit_changes": "change_id bigint, tag string, since timestamp_ntz, unit string, factor double, shift double",
 }
 
 # Layout of a results table: a calc tag, the midnight of its day, the value.
