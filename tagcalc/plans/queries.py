@@ -442,10 +442,8 @@ def calc_results_by_run(spark: SparkSession, d: str, run_id: int | None = None)
 
 def nightly_run_report(spark: SparkSession, d: str) -> DataFrame:
     """Rows a nightly run writes and definitions it skips, by reason."""
-    from tagcalc.plans.jobs import run_report
-
     tags = _tags(spark, d)
-    return run_report(tags, runs.nightly_rows(tags, _readings(spark, d)).groupBy().count())
+    return jobs.run_report(tags, runs.nightly_rows(tags, _readings(spark, d)).groupBy().count())
 
 
 def ingest_file_counts(spark: SparkSession, d: str) -> DataFrame:
