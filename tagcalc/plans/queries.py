@@ -413,6 +413,10 @@ def calculations_by_dated_definition(spark: SparkSession, d: str) -> DataFrame:
     return runs.dated_results(_tags(spark, d), _t(spark, d, "catalog_edits"), _readings(spark, d))
 
 
+def catalog_version_history(spark: SparkSession, d: str) -> DataFrame:
+    return edits.catalog_version_history(_tags(spark, d), _t(spark, d, "catalog_edits"))
+
+
 def preview_catalog_edits(spark: SparkSession, d: str) -> DataFrame:
     return runs.edit_effects(_tags(spark, d), _t(spark, d, "catalog_edits"), _readings(spark, d))
 
