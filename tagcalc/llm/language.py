@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagcalc.llm.spread import limit_batches, uniform
+from tagcalc.llm.spread import limit_batches, returning_memory, uniform
 from tagcalc.llm.words import text_bytes, text_slices
 from tagcalc.session import cut_lineage
 
@@ -147,6 +147,7 @@ def language_of(text: str, references: dict[str, str]) -> Column:
     to learn from."""
     learned = tuple(sorted(references.items()))
 
+    @returning_memory
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             langs, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))

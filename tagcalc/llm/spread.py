@@ -3,12 +3,17 @@ spread over the cluster whatever the size of one group."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagcalc.llm.words import powers
+
 FILTER_WORDS = 1 << 17
 ROWS_PER_BUCKET = 20_000
 LEAST_BUCKETS = 256
@@ -29,10 +34,29 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(rows, str(ROWS_PER_BATCH))
 
 
+def returning_memory(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """`function`, but at the end of each task its Python worker gives free
+    memory back to the system.  An executor keeps idle workers, more than it has
+    cores, and each would hold on to what its largest batch took."""
+
+    @wraps(function)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from function(batches)
+        finally:
+            powers.cache_clear()
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+            if trim:
+                trim(0)
+
+    return run
+
+
 def map_texts(docs: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """`mapInArrow` for rows that hold whole texts."""
     limit_batches(docs.sparkSession)
-    return docs.mapInArrow(function, schema)
+    return docs.mapInArrow(returning_memory(function), schema)
 
 
 def uniform(*columns: str | Column | int) -> Column:

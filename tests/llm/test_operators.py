@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tagcalc.llm import exact_dedup, extraction, language, mixing, near_dedup, nearest, packing, passages, queries, sharding, token_files
 from tagcalc.llm.perfect_hash import PerfectHash
-from tagcalc.llm.spread import drop_matching, uniform
+from tagcalc.llm.spread import drop_matching, map_texts, uniform
 from tagcalc.llm.tokens import load_encoder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -329,6 +330,34 @@ def test_fingerprints_are_counted_across_merges(monkeypatch):
         assert [x.tolist() for x in found] == [x.tolist() for x in want]
 
 
+def resident_mb(pid):
+    with open(f"/proc/{pid}/statm") as statm:
+        return int(statm.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+
+def test_idle_workers_hold_no_free_memory(spark):
+    measure = resident_mb
+
+    def fill(batches):
+        import sys
+
+        import pyarrow as pa
+
+        for batch in batches:
+            before = measure(os.getpid())
+            blocks = [b"x" * 64_000 for _ in range(5000)]
+            sys.outlives_the_task = blocks[-1]  # the last block stays in use, so that the heap can't just shrink
+            yield pa.RecordBatch.from_pydict({"pid": [os.getpid()], "before": [before], "full": [measure(os.getpid())]})
+
+    row = map_texts(spark.range(1).coalesce(1), fill, "pid long, before double, full double").first()
+    assert row["full"] > row["before"] + 200
+    for _ in range(50):  # the worker ends its task after the row has arrived
+        if (left := resident_mb(row["pid"])) < row["before"] + 100:
+            break
+        time.sleep(0.1)
+    assert left < row["before"] + 100
+
+
 def test_packing_leaves_no_gaps(docs, encode, empty):
     pieces = packing.cut_documents(docs, queries.tokenizer_file(), 2, 64)
     rows = packing.pack(pieces, 64).collect()
