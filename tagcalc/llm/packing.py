@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagcalc.llm.spread import buckets_for, map_texts, number_rows, uniform
-from tagcalc.llm.tokens import load_encoder
+from tagcalc.llm.tokens import id_width, load_encoder
 from tagcalc.llm.words import text_slices
 from tagcalc.session import cut_lineage
 
@@ -22,11 +23,27 @@ PLAN = "plan_length int, first_rank long, ranks long, first_sequence long, per_s
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())])
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def resize_ids(ids: bytes, width: int, to: int) -> bytes:
+    """Little-endian ids of `width` bytes each as ids of `to` bytes each."""
+    return ids if width == to else np.frombuffer(ids, f"<u{width}").astype(f"<u{to}").tobytes()
+
+
+def widen_ids(pieces: DataFrame, width: int) -> DataFrame:
+    """`pieces` with 4 bytes an id in `token_ids` instead of `width`."""
+
+    def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array([resize_ids(x, width, 4) for x in batch["token_ids"].to_pylist()], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("token_ids"), "token_ids", ids)
+
+    return pieces if width == 4 else map_texts(pieces, widen, pieces.schema)
+
+
+def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, width: int = 4) -> DataFrame:
     """Token ids of every document, closed by `end_id`, in pieces of at most
-    `capacity`: doc_id, piece, start, length, token_ids.  Only longer
-    documents are cut, and only their first piece may be shorter.  A null text
-    counts as empty."""
+    `capacity`: doc_id, piece, start, length, token_ids (`width` bytes an id).
+    Only longer documents are cut, and only their first piece may be shorter.
+    A null text counts as empty."""
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,8 +53,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encode(text.as_py() or "") + end
                 size = len(ids) // 4
+                ids = resize_ids(ids, 4, width)
                 edges = [0, *range((size - 1) % capacity + 1, size + 1, capacity)]
-                rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
+                rows += [(doc_id, i, a, b - a, ids[width * a : width * b]) for i, (a, b) in enumerate(zip(edges, edges[1:]))]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES)
 
@@ -101,7 +119,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Pack the token ids of all documents: the pieces of `cut_documents` with
     their `sequence_id` and `offset`.  Places are found from lengths alone; the
-    ids are moved once, to their places."""
-    pieces = cut_lineage(cut_documents(docs, tokenizer, end_id, capacity).withColumn("_row", F.monotonically_increasing_id()))
+    ids are moved once, to their places, in as few bytes as hold them."""
+    width = id_width(tokenizer, end_id)
+    pieces = cut_lineage(cut_documents(docs, tokenizer, end_id, capacity, width).withColumn("_row", F.monotonically_increasing_id()))
     places = pack(pieces.select("_row", "doc_id", "piece", "length"), capacity).select("_row", "sequence_id", "offset")
-    return pieces.join(places, "_row").drop("_row")
+    return widen_ids(pieces.join(places, "_row").drop("_row"), width)

@@ -17,6 +17,7 @@ from tagcalc.llm import exact_dedup, extraction, language, mixing, near_dedup, n
 from tagcalc.llm.perfect_hash import PerfectHash
 from tagcalc.llm.spread import drop_matching, map_texts, uniform
 from tagcalc.llm.tokens import load_encoder
+from tagcalc.session import cut_lineage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, score int"
@@ -381,6 +382,14 @@ def test_packing_leaves_no_gaps(docs, encode, empty):
     assert packing.pack(packing.cut_documents(empty, queries.tokenizer_file(), 2, 64), 64).count() == 0
 
 
+def test_packing_moves_ids_in_two_bytes_each(docs, monkeypatch):
+    moved = []
+    monkeypatch.setattr(packing, "cut_lineage", lambda df: moved.append(cut_lineage(df)) or moved[-1])
+    packed = packing.pack_documents(docs, queries.tokenizer_file(), 2, 64)
+    assert moved[0].where("octet_length(token_ids) <> 2 * length").count() == 0
+    assert packed.where("octet_length(token_ids) <> 4 * length").count() == 0
+
+
 def shingles(text, size):
     words = WORD.findall(fold(text))
     return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())

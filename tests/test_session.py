@@ -1,9 +1,10 @@
-"""Lineage cuts keep every value exactly."""
+"""Lineage cuts keep every value exactly, and no shuffle files."""
 
 import datetime as dt
 import math
+import time
 
-from tagcalc.session import cut_lineage, shared_dir
+from tagcalc.session import CLEAN_SHUFFLES, cut_lineage, shared_dir
 
 
 def test_cut_lineage_round_trips_values(spark):
@@ -24,3 +25,20 @@ def test_cut_lineage_round_trips_values(spark):
     assert math.isnan(got["c"].value) and got["c"].day == dt.date(1900, 2, 28)
     assert got["d"].value == 0.0 and math.copysign(1.0, got["d"].value) == -1.0
     assert got["e"].value == float("inf")
+
+
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_cut_lineage_leaves_no_shuffle_files(spark):
+    before, setting = shuffle_files(spark), spark.conf.get(CLEAN_SHUFFLES, None)
+    cut = cut_lineage(spark.range(1000).selectExpr("id % 10 as k").groupBy("k").count())
+    for _ in range(50):  # they are deleted in the background
+        if not (left := shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left
+    assert sorted(r["count"] for r in cut.collect()) == [100] * 10
+    assert spark.conf.get(CLEAN_SHUFFLES, None) == setting
