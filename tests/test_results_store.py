@@ -89,6 +89,30 @@ def test_a_merge_stopped_while_it_replaces_months_is_completed(spark, scratch_di
     assert {r.tag: r.value for r in table.read(spark).collect()} == {"A": 3.0, "B": 2.0, "C": 4.0}
 
 
+def test_a_merge_reads_only_the_months_it_changes(spark, scratch_dir):
+    table = KeyedTable(f"{scratch_dir}/t", "tag string, value double, day date", ["tag", "day"])
+    later = dt.date(2024, 2, 1)
+    table.merge(spark.createDataFrame([("A", 1.0, day(1)), ("A", 2.0, later), ("B", 3.0, later)], table.schema))
+    january = f"{table.path}/month=2024-01-01/part-unreadable.parquet"
+    with open(january, "w") as file:
+        file.write("not Parquet: made up for the test")
+    table.merge(spark.createDataFrame([("A", 4.0, later)], table.schema))
+    found = table.read(spark).where("month = date'2024-02-01'").collect()
+    assert {r.tag: r.value for r in found} == {"A": 4.0, "B": 3.0}
+
+
+def test_merged_rows_without_a_tag_or_a_date(spark, scratch_dir):
+    """Rows without a tag equal no others and all stay; those without a date
+    give way to the next ones without a date."""
+    table = KeyedTable(f"{scratch_dir}/t", "tag string, value double, day date", ["tag", "day"])
+    table.merge(spark.createDataFrame([(None, 1.0, day(1)), ("A", 2.0, None), ("B", 3.0, None)], table.schema))
+    table.merge(spark.createDataFrame([(None, 4.0, day(1))], table.schema))
+    assert sorted(r.value for r in table.read(spark).collect()) == [1.0, 2.0, 3.0, 4.0]
+    table.merge(spark.createDataFrame([("A", 5.0, None)], table.schema))
+    table.merge(spark.createDataFrame([], table.schema))
+    assert sorted(r.value for r in table.read(spark).collect()) == [1.0, 4.0, 5.0]
+
+
 def test_store_upkeep_can_be_repeated(spark, scratch_dir):
     root, feed = f"{scratch_dir}/results", golden_readings(spark)
     versions.append(spark.createDataFrame([("LEFT", at(1), 1.0), ("GONE", at(1), 2.0), ("S1", at(1), 0.0), ("S1", at(20), 9.0)], RESULTS_SCHEMA), root)
