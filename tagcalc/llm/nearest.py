op5_nearest_embeddings: score a block with many queries at once

Symptom: op5_nearest_embeddings spent most of its CPU time in Python, 673 of 852 task seconds per GB.
Evidence: each query visited its blocks alone, so a copy of a whole block was made for every query and step, and multiplied with one vector. On vectors without clusters, where bounds exclude few blocks, that is nearly all of the work.
Fix: queries still take the blocks that promise most first and leave out those that cannot reach their k-th best score, but in growing stretches. Within a stretch, each block is multiplied once with all queries that reach it, and only queries that gain a hit are merged.
Effect: at 0.6 GB of input CPU 180 -> 104 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7669 -> 900 s, shuffle 2.06 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 278 -> 28 s, peak JVM execution memory of a task 346 -> 346 MB; with hot keys, at 0.6 GB of input CPU 143 -> 124 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -1,9 +1,10 @@
 """Exact search for the vectors with the highest inner products.
 
 Vectors are cut into parts, parts into blocks of vectors that lie close together.  A query visits the blocks of a
-part in the order of the most that each could score, from the block's largest
-and smallest value per component, and stops when no block left can reach its
-k-th best score."""
+part that could score most first, judged by the block's largest and smallest
+value per component, and leaves out those that cannot reach its k-th best score.
+It takes its first block, then its next few, then ever more at a time, so that a
+block is multiplied with many queries at once."""
 
 from __future__ import annotations
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 PART_ROWS, QUERY_ROWS, BLOCK_ROWS = 16_384, 4_096, 64
 BLOCKS_PER_CLUSTER, CLUSTER_PASSES = 4, 5
+TURNS_GROWTH = 4
 HITS = "query_id long, vec_id long, score long"
 
 
@@ -55,24 +57,26 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
     blocks, scored = len(order), 0
     forward = vectors[order]
     most = np.maximum(queries, 0) @ forward.max(axis=1).T + np.minimum(queries, 0) @ forward.min(axis=1).T
-    visits = np.argsort(-most, axis=1)
+    turns = np.argsort(np.argsort(-most, axis=1), axis=1)  # a block's place in the order of each query
 
     none = np.iinfo(np.int64).min
     best = np.full((len(queries), k), none)  # score and rank in one number, so that ties are settled too
+    kth = best[:, 0].copy()
     unit = np.int64(len(ids))
-    active = np.arange(len(queries))
-    for turn in range(blocks):
-        block = visits[active, turn]
-        kth = best[active].min(axis=1)
-        reach = (kth == none) | (most[active, block].astype(np.int64) >= kth // unit)
-        active, block = active[reach], block[reach]
-        if not len(active):
-            break
-        scored += len(active)
-        scores = np.matmul(forward[block], queries[active][:, :, None])[:, :, 0].astype(np.int64)
-        found = np.where(real[block] & (ids[order[block]] != query_ids[active][:, None]), scores * unit + rank[order[block]], none)
-        merged = np.concatenate([best[active], found], axis=1)
-        best[active] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
+    start, stop = 0, 1
+    while start < blocks:
+        for block in range(blocks):
+            reach = (kth == none) | (most[:, block].astype(np.int64) >= kth // unit)
+            active = np.flatnonzero(reach & (start <= turns[:, block]) & (turns[:, block] < stop))
+            scored += len(active)
+            scores = (queries[active] @ forward[block].T).astype(np.int64)
+            found = np.where(real[block] & (ids[order[block]] != query_ids[active][:, None]), scores * unit + rank[order[block]], none)
+            better = (found > kth[active][:, None]).any(axis=1)
+            active = active[better]
+            merged = np.concatenate([best[active], found[better]], axis=1)
+            best[active] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
+            kth[active] = best[active].min(axis=1)
+        start, stop = stop, stop * TURNS_GROWTH
     query, place = np.nonzero(best != none)
     hits = best[query, place]
     by_rank = np.sort(ids, kind="stable")[::-1]

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -260,6 +261,23 @@ def test_nearest_skips_most_blocks_of_clustered_vectors():
         assert set(zip(found[query == ids[q]], score[query == ids[q]])) == set(zip(ids[best], products[i][best]))
 
 
+def test_nearest_shares_blocks_among_queries():
+    """Vectors without clusters, so that every query scores most blocks: none
+    of them gets a copy of a block.  k is larger than a block."""
+    vectors = np.floor(np.random.default_rng(5).normal(size=(3_000, 32)) * 4)
+    ids, k = np.arange(3_000)[::-1] * 3, nearest.BLOCK_ROWS + 6
+    tracemalloc.start()
+    query, found, score, _ = nearest.block_top(vectors, ids, vectors, ids, k)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < vectors.nbytes * nearest.BLOCK_ROWS / 2
+    for i in range(0, 3_000, 100):
+        products = vectors @ vectors[i]
+        products[i] = -np.inf
+        best = np.lexsort((ids, -products))[:k]
+        assert set(zip(found[query == ids[i]], score[query == ids[i]])) == set(zip(ids[best], products[best]))
+
+
 def test_unusable_vectors(spark):
     rows = [([1.0],), ([],), (None,), ([None, 1.0],), ([float("nan")],), ([float("inf")],)]
     df = spark.createDataFrame(rows, "v array<double>")
