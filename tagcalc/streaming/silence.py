@@ -62,19 +62,21 @@ class SilenceWatch:
         spark = batch.sparkSession
         # A span of at most `hours` holds no silence, so only its first and last
         # arrival are compared, however busy the tag is.
-        arrived = F.col("received_at")
-        new = cut_lineage(batch.groupBy("tag", day_of(arrived).alias("day"), F.floor(F.hour(arrived) / self.hours).alias("span")).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).drop("day", "span"))
         memory = arrival_table(self.out_dir)
-        before = memory.read(spark).select("tag", F.col("last").alias("first"), "last")
-        spans = before.unionByName(new)
+        before = memory.read(spark).select("tag", F.col("last").alias("received_at"), F.lit(False).alias("new"))
+        arrivals = batch.select("tag", "received_at", F.lit(True).alias("new")).unionByName(before)
+        arrived = F.col("received_at")
+        span = F.floor((F.unix_date(day_of(arrived)) * 24 + F.hour(arrived)) / self.hours)
+        ends = [F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.max("new").alias("new")]
+        spans = cut_lineage(arrivals.groupBy("tag", span.alias("span")).agg(*ends).drop("span"))
         now = spans.agg(F.max("last")).scalar()
         alarms = alarm_table(self.out_dir)
         found = silences(spans.join(watched_tags(self.tags), "tag", "left_semi"), now, self.hours)
         raised = alarms.read(spark).where("resumed_at is null").select("tag", "silent_since", F.lit(True).alias("raised"))
         changed = found.join(raised, ["tag", "silent_since"], "left").where("raised is null or resumed_at is not null")
         alarms.merge(changed.select(*ALARM_COLUMNS, day_of(F.col("silent_since")).alias("day")), batch_id)
-        latest = spans.groupBy("tag").agg(F.max("last").alias("last")).join(new.select("tag").distinct(), "tag", "left_semi")
-        memory.merge(latest.withColumn("day", F.to_date(F.lit("1970-01-01"))), batch_id)
+        latest = spans.where("tag is not null").groupBy("tag").agg(F.max("last").alias("last"), F.max("new").alias("new"))
+        memory.merge(latest.where("new").withColumn("day", F.to_date(F.lit("1970-01-01"))), batch_id)
 
 
 def start_silence_watch(readings: DataFrame, tags: DataFrame, out_dir: str, checkpoint: str, hours: int, available_now: bool = True) -> StreamingQuery:

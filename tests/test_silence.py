@@ -32,3 +32,20 @@ def test_one_alarm_per_silence_also_after_a_restart(spark, scratch_dir):
     again = spark.createDataFrame([("OTHER", at(1), None, at(6, 2))], READINGS_SCHEMA).select("tag", "received_at")
     silence.SilenceWatch(tags, out, 48)(again, 3)
     assert sorted(tuple(r) for r in silence.read_alarms(spark, out).collect()) == still
+
+
+def test_busy_tags_are_reduced_to_spans_as_long_as_a_silence(spark, scratch_dir, monkeypatch):
+    """Ten days of hourly arrivals, then a silence of four days.  Rows without a
+    tag count as arrivals of the feed only."""
+    kept = []
+    cut = silence.cut_lineage
+    monkeypatch.setattr(silence, "cut_lineage", lambda df: kept.append(cut(df)) or kept[-1])
+    watch = silence.SilenceWatch(catalog(spark, [("P", "+", "A")]), f"{scratch_dir}/out", 72)
+    hourly = [("A", at(day, hour)) for day in range(1, 11) for hour in range(24)]
+    for number, arrivals in enumerate((hourly, [(None, at(14))], [("A", at(14, 23)), (None, at(15))])):
+        watch(spark.createDataFrame(arrivals, "tag string, received_at timestamp_ntz"), number)
+        resumed = at(14, 23) if number == 2 else None
+        alarms = [("A", at(10, 23), at(13, 23), resumed)] if number else []
+        assert [tuple(r) for r in silence.read_alarms(spark, f"{scratch_dir}/out").collect()] == alarms
+    assert kept[0].count() <= 5
+    assert [tuple(r) for r in silence.arrival_table(f"{scratch_dir}/out").read(spark).select("tag", "last").collect()] == [("A", at(14, 23))]
